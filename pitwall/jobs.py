@@ -10,11 +10,19 @@ in a new folder, so they never disturb the shared tables.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.plans import analysis, reports
-from pitwall.plans.lakehouse import Lakehouse
-from pitwall.workspace import shared_lakehouse
+from pitwall.operators import history
+from pitwall.operators.storage import TableStore
+from pitwall.plans import analysis, audits, maintenance, reports, runs
+from pitwall.plans.lakehouse import Lakehouse, utc_now
+from pitwall.sources.datasets import DIMENSIONS
+from pitwall.sources.raw import TableDeliveries, register_raw_tables
+from pitwall.workspace import fresh_lakehouse, scratch_folder, shared_lakehouse
 
 
 def _lake(spark: SparkSession, tables_dir: str) -> Lakehouse:
@@ -221,6 +229,164 @@ def approx_lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return analysis.approx_lap_time_quantiles(*_t(spark, tables_dir, "lap_times", "races"))
 
 
-def results_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+# -- delivery runs -------------------------------------------------------------------
+def ingest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery and dataset: raw rows read and stored rows after the load."""
+    return runs.ingest_report(_lake(spark, tables_dir))
+
+
+def process_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: row count of each of the twelve stored tables after its run."""
+    return runs.process_report(_lake(spark, tables_dir))
+
+
+def load_all_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild both layers from scratch in a new folder and report final row counts."""
+    return runs.rebuild(fresh_lakehouse(spark, tables_dir, "rebuild"))
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after_steps: int = 29
+                      ) -> DataFrame:
+    """Stop a full run part-way (after a number of steps), restart it, report final counts."""
+    return runs.run_with_stop(fresh_lakehouse(spark, tables_dir, "resume"), stop_after_steps)
+
+
+def replay_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process the latest delivery a second time on a copy and count changed rows."""
+    return runs.replay_latest(spark, _lake(spark, tables_dir), scratch_folder(spark, "replay"))
+
+
+def reconcile_scored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.reconcile_scored_counts(_lake(spark, tables_dir))
+
+
+def join_loss_per_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.join_loss(_lake(spark, tables_dir))
+
+
+def quarantine_bad_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw result rows the results load rejected, with the delivery date and reason."""
     return _lake(spark, tables_dir).quarantine()
+
+
+def raw_table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the raw datasets as external tables and count rows per delivery."""
+    deliveries = TableDeliveries(spark, tables_dir)
+    db = f"pw_raw_{abs(hash(tables_dir)) % 10**8}"
+    names = register_raw_tables(spark, db, deliveries, scratch_folder(spark, "raw_db"))
+    parts = [spark.table(n).groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(n.split(".")[-1]).alias("dataset"), "file_date", "row_count")
+             for n in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# -- raw data audits --------------------------------------------------------------------
+def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.null_profile(TableDeliveries(spark, tables_dir))
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = TableDeliveries(spark, tables_dir)
+    parts = []
+    for name in DIMENSIONS:
+        dates = sorted(r[0] for r in deliveries.read(name).select("file_date").distinct()
+                       .collect())
+        parts.append(audits.snapshot_changes(spark, deliveries, name, dates))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def constructor_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = TableDeliveries(spark, tables_dir)
+    raw = deliveries.read("constructors")
+    dates = sorted(r[0] for r in raw.select("file_date").distinct().collect())
+    return audits.name_history(spark, raw, dates)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = TableDeliveries(spark, tables_dir)
+    return audits.late_arrivals(spark, deliveries, deliveries.file_dates())
+
+
+# -- row history ------------------------------------------------------------------------
+DRIVER_KEYS = ["driver_id"]
+
+
+def driver_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery's write to the drivers table as numbered versions of changed rows."""
+    return _lake(spark, tables_dir).changes("drivers")
+
+
+def driver_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.summary(driver_change_log(spark, tables_dir))
+
+
+def drivers_as_of_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.states_by_version(driver_change_log(spark, tables_dir), DRIVER_KEYS)
+
+
+def drivers_as_of_date(spark: SparkSession, tables_dir: str,
+                       ts: dt.datetime = dt.datetime(2024, 6, 15)) -> DataFrame:
+    return history.state_at_time(driver_change_log(spark, tables_dir), DRIVER_KEYS, ts)
+
+
+def restore_deleted_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = TableStore(spark, scratch_folder(spark, "restore"))
+    table, _ = maintenance.delete_and_restore_drivers(_lake(spark, tables_dir), work)
+    return table
+
+
+def purge_driver_history(spark: SparkSession, tables_dir: str,
+                         now: dt.datetime = dt.datetime(2024, 12, 31),
+                         retention_days: int = 120) -> DataFrame:
+    """Purge the drivers change table (in a copy) and return the rewritten table."""
+    work = TableStore(spark, scratch_folder(spark, "purge"))
+    work.overwrite(driver_change_log(spark, tables_dir), "changes", "drivers")
+    work.rewrite("changes", "drivers", lambda t: history.purge(
+        t, DRIVER_KEYS, now, dt.timedelta(days=retention_days)))
+    return work.read("changes", "drivers")
+
+
+def adopt_table_history(spark: SparkSession, tables_dir: str,
+                        now: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Start a change table for the processed constructors table as version 0."""
+    lake = _lake(spark, tables_dir)
+    cols = ["constructors_id", "constructor_ref", "name", "nationality", "file_date"]
+    work = TableStore(spark, scratch_folder(spark, "adopt"))
+    work.overwrite(history.adopt(lake.table("constructors").select(*cols),
+                                 ["constructors_id"], now), "changes", "constructors")
+    return work.read("changes", "constructors")
+
+
+def driver_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = TableDeliveries(spark, tables_dir)
+    raw = deliveries.read("drivers")
+    dates = sorted(r[0] for r in raw.select("file_date").distinct().collect())
+    work = TableStore(spark, scratch_folder(spark, "drivers_merge"))
+    return maintenance.merge_driver_snapshots(work, deliveries, dates)
+
+
+def add_new_drivers_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = TableDeliveries(spark, tables_dir)
+    dates = sorted(r[0] for r in deliveries.read("drivers").select("file_date").distinct()
+                   .collect())
+    return maintenance.add_new_drivers_only(deliveries, dates[0], dates[-1], utc_now())
+
+
+def rescore_top_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = TableStore(spark, scratch_folder(spark, "rescore"))
+    table, _ = maintenance.rescore_top_ten(_lake(spark, tables_dir), work)
+    return table.select("result_id", "race_id", "driver_id", "position", "points")
+
+
+def delete_unscored_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = TableStore(spark, scratch_folder(spark, "delete"))
+    table, _ = maintenance.delete_unscored_results(_lake(spark, tables_dir), work)
+    return table.select("result_id", "race_id", "driver_id", "position", "points")
+
+
+def ingest_results_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = fresh_lakehouse(spark, tables_dir, "results_by_race")
+    work = TableStore(spark, scratch_folder(spark, "results_by_race"))
+    dates = sorted(r[0] for r in lake.deliveries.read("results").select("file_date")
+                   .distinct().collect())
+    return maintenance.results_by_race_replacement(lake, work, dates)

@@ -204,6 +204,28 @@ class TableStore:
         self._delete(staging)
         return stats
 
+    def rewrite(self, layer: str, name: str, change: Callable[[DataFrame], DataFrame],
+                partition_by: Iterable[str] = (), schema=None) -> int:
+        """Rewrite a whole table as ``change(current rows)``.
+
+        The new content is staged first, then replaces the table with a plain
+        overwrite, which also removes partitions the change has emptied.
+        Returns the new row count.
+        """
+        partition_by = list(partition_by)
+        staging = self._staging(layer, name)
+        obs = Observation(f"rw_{uuid.uuid4().hex[:8]}")
+        new = change(self.read(layer, name, schema)).observe(obs, F.count(F.lit(1)).alias("n"))
+        w = new.write.mode("overwrite").option(COMMITTER_OPTION, "2")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(staging)
+        count = obs.get["n"]
+        staged = self.spark.read.schema(new.schema).parquet(staging)
+        self.overwrite(staged, layer, name, partition_by)
+        self._delete(staging)
+        return count
+
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
                            partition_col: str) -> int:
         """Replace the partitions ``df`` has rows in; ``df`` must not read this table."""

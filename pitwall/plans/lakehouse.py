@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.operators import history
 from pitwall.operators.changes import assert_unique_keys, merge_columns, upsert
-from pitwall.operators.storage import TableStore, list_dirs, path_exists, write_text
+from pitwall.operators.storage import TableStore, list_dirs, path_exists, read_text, write_text
 from pitwall.functions.racing import instant
 from pitwall.plans import ingest, marts
 from pitwall.sources.datasets import BY_NAME, DATASETS
@@ -107,6 +108,12 @@ LAYER = {**{d.name: PROCESSED for d in DATASETS},
          "constructor_standings": PRESENTATION, "calculated_race_results": PRESENTATION}
 
 STORED_TABLES = tuple(TABLE_COLUMNS)
+
+# Folder layout of each stored table (None: not partitioned).
+PARTITION_COLUMN: dict[str, str | None] = {
+    name: ("race_year" if name in ("races", "driver_standings", "constructor_standings")
+           else BUCKET if BUCKET in TABLE_SCHEMAS[name] else None)
+    for name in TABLE_SCHEMAS}
 PRESENTATION_STEPS = ("race_results", "driver_standings", "constructor_standings",
                       "calculated_race_results")
 STEPS = tuple(d.name for d in DATASETS) + PRESENTATION_STEPS
@@ -134,7 +141,8 @@ def utc_now() -> dt.datetime:
 class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, deliveries,
                  data_source: str = "archive_feed", bucket_width: int = 64,
-                 database_prefix: str | None = None):
+                 database_prefix: str | None = None,
+                 history: tuple[str, ...] = ("drivers",)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.deliveries = deliveries
@@ -143,6 +151,7 @@ class Lakehouse:
         self.store = TableStore(spark, self.root)
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.database_prefix = database_prefix or f"pw_{digest}"
+        self.history = tuple(history)
         self._counts: dict[str, int] = {}
         self._touched_seasons: dict[str, list[int]] = {}
 
@@ -181,6 +190,8 @@ class Lakehouse:
             cols = TABLE_COLUMNS[dataset]
             part = list(spec.partition_by)
             out = prepared.select(*[c for c in cols if c not in part], *part)
+            if dataset in self.history:
+                self._record_history(dataset, out, file_date)
             obs = Observation(f"{dataset}_{file_date}")
             self.store.overwrite(out.observe(obs, F.count(F.lit(1)).alias("n")),
                                  PROCESSED, dataset, part)
@@ -199,6 +210,50 @@ class Lakehouse:
         return {"step": dataset, "rows_in": None, "rows_out": rows_out,
                 "rows_stored": self._counts[dataset]}
 
+    # -- row history ---------------------------------------------------------------
+    def _history_markers(self, table: str) -> dict[str, str]:
+        base = f"{self.root}/_state/history/{table}"
+        return {d: read_text(self.spark, f"{base}/{d}/version") for d in list_dirs(self.spark, base)}
+
+    def _record_history(self, table: str, incoming: DataFrame, file_date: str) -> None:
+        """Append this write's changed rows to the table's change table.
+
+        The version is committed by a marker per delivery, written last, so a
+        rerun of the same delivery neither adds a second version nor loses one.
+        Versions are stamped with the delivery date at 00:00 UTC.
+        """
+        markers = self._history_markers(table)
+        if file_date in markers:
+            return
+        keys = list(BY_NAME[table].keys)
+        data = [c for c in TABLE_COLUMNS[table] if c not in ingest.LINEAGE]
+        before = self.table(table).select(*data) if self.exists(table) else None
+        changes = history.diff(before, incoming.select(*data), keys)
+        used = [int(v) for v in markers.values() if v not in (None, "none")]
+        version = max(used) + 1 if used else 0
+        stamped = history.stamp(changes, version, history.utc_midnight(F.lit(file_date)), "WRITE")
+        obs = Observation(f"hist_{table}_{file_date}")
+        stamped = stamped.observe(obs, F.count(F.lit(1)).alias("n"))
+        path = self.store.path("changes", table)
+        (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_version").parquet(path))
+        written = obs.get["n"]
+        write_text(self.spark, f"{self.root}/_state/history/{table}/{file_date}/version",
+                   str(version) if written else "none")
+
+    def changes(self, table: str) -> DataFrame:
+        """The change table of ``table`` (committed versions only)."""
+        data = [c for c in TABLE_COLUMNS[table] if c not in ingest.LINEAGE]
+        committed = [int(v) for v in self._history_markers(table).values()
+                     if v not in (None, "none")]
+        types = dict(f.split(" ", 1) for f in TABLE_SCHEMAS[table].split(", "))
+        schema = ", ".join(f"{c} {types[c]}" for c in data)
+        schema += ", _committed_at TIMESTAMP, _operation STRING, _change STRING, _version INT"
+        if not committed:
+            return self.spark.createDataFrame([], schema).select(*data, *history.META)
+        df = self.spark.read.schema(schema).parquet(self.store.path("changes", table))
+        return df.filter(F.col("_version").isin(committed)).select(*data, *history.META)
+
     def _quarantine_results(self, raw: DataFrame, file_date: str) -> None:
         rejected = ingest.reject_null_ids(raw)
         path = self.store.path("quarantine", "results")
@@ -402,13 +457,8 @@ class Lakehouse:
 
     @staticmethod
     def _partition_clause(name: str) -> str:
-        if name == "races":
-            return "PARTITIONED BY (race_year) "
-        if name in ("driver_standings", "constructor_standings"):
-            return "PARTITIONED BY (race_year) "
-        if "race_bucket" in TABLE_SCHEMAS[name]:
-            return "PARTITIONED BY (race_bucket) "
-        return ""
+        col = PARTITION_COLUMN[name]
+        return f"PARTITIONED BY ({col}) " if col else ""
 
     def drop_catalog(self) -> None:
         """Drop both databases and their table entries; table files stay in place."""

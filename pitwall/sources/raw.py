@@ -82,11 +82,12 @@ class TableDeliveries:
         return f"{self.tables_dir}/{dataset}.parquet"
 
     def file_dates(self) -> list[str]:
-        dates: set[str] = set()
+        """Every delivery date found in any dataset (one small job)."""
+        dates = None
         for spec in DATASETS:
-            rows = self.read(spec.name).select("file_date").distinct().collect()
-            dates.update(r[0] for r in rows if r[0] is not None)
-        return sorted(dates)
+            d = self.read(spec.name).select("file_date").distinct()
+            dates = d if dates is None else dates.union(d)
+        return sorted({r[0] for r in dates.distinct().collect() if r[0] is not None})
 
     def read(self, dataset: str, file_date: str | None = None) -> DataFrame:
         spec = BY_NAME[dataset]
