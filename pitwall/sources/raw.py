@@ -97,6 +97,13 @@ class TableDeliveries:
         return df
 
 
+def _drop(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table or view entry (external files are left in place)."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
 def register_raw_tables(spark: SparkSession, database: str, deliveries, location: str) -> list[str]:
     """Create a raw database with one external table per dataset.
 
@@ -108,7 +115,8 @@ def register_raw_tables(spark: SparkSession, database: str, deliveries, location
     names = []
     for spec in DATASETS:
         name = f"{database}.{spec.name}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _drop(spark, name)
+        _drop(spark, f"{name}_files")
         if isinstance(deliveries, TableDeliveries):
             ddl = with_file_date(spec.schema).toDDL()
             spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet "
