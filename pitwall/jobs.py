@@ -225,6 +225,14 @@ def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) ->
                                                            "races"))
 
 
+def driver_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.driver_pagerank(*_t(spark, tables_dir, "results"))
+
+
+def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.teammate_components(*_t(spark, tables_dir, "results"))
+
+
 def approx_lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.approx_lap_time_quantiles(*_t(spark, tables_dir, "lap_times", "races"))
 

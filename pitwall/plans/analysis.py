@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.racing import duration_ms, exact_median, lap_time_ms
+from pitwall.operators.graph import finish_order_pagerank, group_components
 from pitwall.operators.ranking import rank_within
 
 
@@ -385,3 +386,22 @@ def approx_lap_time_quantiles(lap_times: DataFrame, races: DataFrame,
                       F.col("__q")[0].cast("double").alias("p50_ms"),
                       F.col("__q")[1].cast("double").alias("p90_ms"),
                       F.col("__q")[2].cast("double").alias("p99_ms"))
+
+
+def classified_finishes(results: DataFrame) -> DataFrame:
+    """One classified finish per race and driver: the lowest result_id's row."""
+    r = results.filter(F.col("position").isNotNull() & F.col("driver_id").isNotNull())
+    return (r.groupBy("race_id", "driver_id")
+            .agg(F.min(F.struct("result_id", "position")).alias("__r"))
+            .select("race_id", "driver_id", F.col("__r.position").alias("position")))
+
+
+def driver_pagerank(results: DataFrame) -> DataFrame:
+    """PageRank of drivers over who finished ahead of whom."""
+    return finish_order_pagerank(classified_finishes(results))
+
+
+def teammate_components(results: DataFrame) -> DataFrame:
+    """Connected components of drivers linked by sharing a team in a race."""
+    rows = results.filter(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull())
+    return group_components(rows, "driver_id", ["race_id", "constructor_id"])
