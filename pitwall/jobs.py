@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import history
 from pitwall.operators.storage import TableStore
-from pitwall.plans import analysis, audits, maintenance, reports, runs
+from pitwall.plans import analysis, audits, maintenance, models, reports, runs
 from pitwall.plans.lakehouse import Lakehouse, utc_now
 from pitwall.sources.datasets import DIMENSIONS
 from pitwall.sources.raw import TableDeliveries, register_raw_tables
@@ -398,3 +398,25 @@ def ingest_results_partition_overwrite(spark: SparkSession, tables_dir: str) ->
     dates = sorted(r[0] for r in lake.deliveries.read("results").select("file_date")
                    .distinct().collect())
     return maintenance.results_by_race_replacement(lake, work, dates)
+
+
+# -- learned reports ---------------------------------------------------------------------
+def points_finish_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of a top-ten finish for every 2024 result, from a model trained on 1990-2023."""
+    results, races, qualifying = _t(spark, tables_dir, "results", "races", "qualifying")
+    scored, _ = models.points_finish_model(results, races, qualifying,
+                                           scratch_folder(spark, "models"))
+    return scored
+
+
+def lap_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of every 2024 timed lap, from a model trained on 1990-2023."""
+    laps, races, stops = _t(spark, tables_dir, "lap_times", "races", "pit_stops")
+    pred, _ = models.lap_time_model(laps, races, stops, scratch_folder(spark, "models"))
+    return pred
+
+
+def driver_style_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers grouped by career profile: pace, consistency, overtaking, reliability."""
+    return models.driver_style_clusters(*_t(spark, tables_dir, "results", "lap_times",
+                                            "qualifying"))
