@@ -90,9 +90,10 @@ class TableStore:
     copies, emptied partitions) only ever touches what it wrote itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, broadcast_rows: int = 1_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.broadcast_rows = broadcast_rows
         self._created: set[str] = set()
 
     # -- locations ---------------------------------------------------------
@@ -191,7 +192,13 @@ class TableStore:
             stored = (self.read(layer, name, schema)
                       .filter(F.col(partition_col).isin(stats.partitions))
                       .observe(before_obs, F.count(F.lit(1)).alias("n")))
-            new = change(stored, staged).observe(after_obs, F.count(F.lit(1)).alias("n"))
+            # A delivery is usually far smaller than the partitions it touches.
+            # When its measured row count is below the bound, its rows are
+            # broadcast to the keyed joins, so the stored partitions are merged
+            # where they are read, without a shuffle.
+            small = stats.rows_in <= self.broadcast_rows
+            new = change(stored, F.broadcast(staged) if small else staged)
+            new = new.observe(after_obs, F.count(F.lit(1)).alias("n"))
             self._write_partitioned(new, f"{staging}/out", partition_col, "overwrite")
             stats.rows_before, stats.rows_after = before_obs.get["n"], after_obs.get["n"]
             out = self.spark.read.schema(new.schema).parquet(f"{staging}/out")
