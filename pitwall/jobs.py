@@ -181,8 +181,10 @@ def circuit_race_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_team_points_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     races, constructors, results = _t(spark, tables_dir, "races", "constructors", "results")
-    seasons = sorted(r[0] for r in races.select("race_year").distinct().collect()
-                     if r[0] is not None)
+    rows = races.select("race_year").distinct().collect()
+    seasons = sorted(r[0] for r in rows if r[0] is not None)
+    if any(r[0] is None for r in rows):
+        seasons.append(None)
     return analysis.season_team_points_matrix(races, constructors, results, seasons)
 
 

@@ -40,7 +40,9 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     race_best = (laps.groupBy("race_id").agg(F.min("milliseconds").alias("race_best"))
                  .join(cal, "race_id"))
     circuit_best = race_best.groupBy("circuit_id").agg(F.min("race_best").alias("record"))
-    record_races = (race_best.join(circuit_best, "circuit_id")
+    # Races with no circuit id form one group of their own, as in GROUP BY.
+    cb = circuit_best.withColumnRenamed("circuit_id", "cb_circuit")
+    record_races = (race_best.join(cb, race_best["circuit_id"].eqNullSafe(cb["cb_circuit"]))
                     .filter(F.col("race_best") == F.col("record"))
                     .select("race_id", "circuit_id", "race_year", "record"))
     return (laps.join(record_races, "race_id")
@@ -148,33 +150,34 @@ def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFr
     is expanded directly, so the output is built without pairing every driver
     with every race.
     """
-    prog = points_progression(results, races)
-    season_races = (prog.select("race_year", "round", "race_id").distinct()
+    # Seasons are keyed by a struct of the year, so a season with no year is
+    # one group and joins to itself (struct equality treats NULL fields alike).
+    prog = points_progression(results, races).withColumn("__s", F.struct("race_year"))
+    season_races = (prog.select("__s", "round", "race_id").distinct()
                     .withColumn("idx", F.row_number().over(
-                        Window.partitionBy("race_year").orderBy("round", "race_id"))))
+                        Window.partitionBy("__s").orderBy("round", "race_id"))))
     events = prog.join(season_races.select("race_id", "idx"), "race_id")
-    top_at = events.groupBy("race_year", "idx").agg(
-        F.max("cumulative_points").alias("top_here"))
-    wr = Window.partitionBy("race_year").orderBy("idx")
-    lead = (season_races.join(top_at, ["race_year", "idx"], "left")
+    top_at = events.groupBy("__s", "idx").agg(F.max("cumulative_points").alias("top_here"))
+    wr = Window.partitionBy("__s").orderBy("idx")
+    lead = (season_races.join(top_at, ["__s", "idx"], "left")
             .withColumn("lead", F.max("top_here").over(
                 wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .withColumn("__new_run", F.coalesce(
                 (F.lag("lead").over(wr) != F.col("lead")).cast("int"), F.lit(1)))
             .withColumn("__run", F.sum("__new_run").over(
                 wr.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    run_end = lead.groupBy("race_year", "__run").agg((F.max("idx") + 1).alias("run_end"))
-    lead = lead.join(run_end, ["race_year", "__run"]).select(
-        "race_year", "idx", "lead", "run_end")
-    wd = Window.partitionBy("race_year", "driver_id").orderBy("idx")
+    run_end = lead.groupBy("__s", "__run").agg((F.max("idx") + 1).alias("run_end"))
+    lead = lead.join(run_end, ["__s", "__run"]).select("__s", "idx", "lead", "run_end")
+    wd = Window.partitionBy("__s", "driver_id").orderBy("idx")
     leaders = (events.withColumn("next_idx", F.lead("idx").over(wd))
-               .join(lead, ["race_year", "idx"])
+               .join(lead, ["__s", "idx"])
                .filter(F.col("cumulative_points") == F.col("lead"))
                .withColumn("until", F.least(F.coalesce("next_idx", "run_end"), F.col("run_end")))
-               .select("race_year", "driver_id", "cumulative_points",
+               .select("__s", "driver_id", "cumulative_points",
                        F.explode(F.sequence(F.col("idx"), F.col("until") - 1)).alias("idx")))
-    return (leaders.join(season_races.select("race_year", "idx", "race_id"), ["race_year", "idx"])
-            .select("race_year", "race_id", "driver_id", "cumulative_points"))
+    return (leaders.join(season_races.select("__s", "idx", "race_id"), ["__s", "idx"])
+            .select(F.col("__s.race_year").alias("race_year"), "race_id", "driver_id",
+                    "cumulative_points"))
 
 
 def stint_lengths(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
@@ -268,13 +271,17 @@ def season_team_points_matrix(races: DataFrame, constructors: DataFrame,
     season, so it stays small); each team row is expanded over it.
     """
     grid = constructors.select(
-        "constructors_id", F.explode(F.array(*[F.lit(y) for y in seasons])).alias("race_year"))
+        "constructors_id",
+        F.explode(F.array(*[F.lit(y).cast("int") for y in seasons])).alias("race_year"))
     pts = (results.join(races.select("race_id", "race_year"), "race_id")
-           .groupBy("race_year", F.col("constructor_id").alias("constructors_id"))
+           .groupBy(F.col("race_year").alias("p_year"),
+                    F.col("constructor_id").alias("p_team"))
            .agg(F.sum("points").cast("double").alias("points")))
-    return grid.join(pts, ["race_year", "constructors_id"], "left").select(
-        F.col("race_year").cast("int").alias("race_year"), "constructors_id",
-        F.coalesce("points", F.lit(0.0)).alias("points"))
+    # A season with no year is still a row of the grid, but, as in SQL, no
+    # result's NULL year equals it, so its points are 0.
+    cond = (grid["race_year"] == pts["p_year"]) & (grid["constructors_id"] == pts["p_team"])
+    return grid.join(pts, cond, "left").select(
+        "race_year", "constructors_id", F.coalesce("points", F.lit(0.0)).alias("points"))
 
 
 def youngest_driver_by_nationality(drivers: DataFrame) -> DataFrame:

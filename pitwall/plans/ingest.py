@@ -45,7 +45,7 @@ def one_row_per_key(df: DataFrame, keys: list[str], order_first: list[str] = ())
     """Keep one row per key, deterministically.
 
     The kept row is the least by ``order_first`` columns, then by the remaining
-    columns.  Identical rows therefore count once, and repeating the load on
+    columns in their order (NULL sorts first).  Identical rows therefore count once, and repeating the load on
     the same input keeps the same row.  This is a hash aggregate with a
     map-side partial step, so no sort and no single hot task.
     """
@@ -73,6 +73,9 @@ def prepare(dataset: str, raw: DataFrame, file_date: str, data_source: str,
         df = df.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
         df = rename(df, spec)
         df = one_row_per_key(df, ["race_id", "driver_id"], ["result_id"])
+        # Two cars of one race can arrive under one result id; the merge key
+        # must be unique, so the lower driver id keeps it.
+        df = one_row_per_key(df, ["result_id", "race_id"], ["driver_id"])
     else:
         df = rename(df, spec)
         if spec.mode == "upsert":

@@ -134,6 +134,13 @@ class StepBudgetExhausted(RuntimeError):
     """Raised when a run stops after its allowed number of steps."""
 
 
+def season_filter(years: list) -> F.Column:
+    """Rows of the listed seasons; a None entry selects rows with no season."""
+    known = [y for y in years if y is not None]
+    cond = F.col("race_year").isin(known) if known else F.lit(False)
+    return cond | F.col("race_year").isNull() if None in years else cond
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
@@ -286,10 +293,14 @@ class Lakehouse:
 
         stats = self.store.merge_partitions(
             PRESENTATION, "race_results", BUCKET, joined, change,
-            observe={"seasons": F.collect_set("race_year")},
+            observe={"seasons": F.collect_set("race_year"),
+                     "null_season": F.max(F.col("race_year").isNull().cast("int"))},
             schema=TABLE_SCHEMAS["race_results"])
         self._counts["race_results"] = before + stats.net_change
-        self._touched_seasons[file_date] = sorted(stats.observed["seasons"] or [])
+        seasons = sorted(stats.observed["seasons"] or [])
+        if stats.observed.get("null_season"):
+            seasons.append(None)
+        self._touched_seasons[file_date] = seasons
         return {"step": "race_results", "rows_in": res_obs.get["n"], "rows_out": stats.rows_in,
                 "rows_stored": self._counts["race_results"]}
 
@@ -301,18 +312,20 @@ class Lakehouse:
             return []
         rows = (self.table("race_results").filter(F.col("file_date") == F.lit(file_date))
                 .select("race_year").distinct().collect())
-        return sorted(r[0] for r in rows if r[0] is not None)
+        years = sorted(r[0] for r in rows if r[0] is not None)
+        return years + [None] if any(r[0] is None for r in rows) else years
 
     def _refresh_standings(self, file_date: str, table: str, build) -> dict:
         years = self.touched_seasons(file_date)
         if years:
-            seasons = self.table("race_results").filter(F.col("race_year").isin(years))
+            in_years = season_filter(years)
+            seasons = self.table("race_results").filter(in_years)
             cols = [c for c in TABLE_COLUMNS[table] if c != "race_year"] + ["race_year"]
             fresh = build(seasons).select(*cols)
             # A touched season is recomputed whole from race_results, so its rows
             # replace the season's stored rows; other seasons are not rewritten.
             before = self.store.read(PRESENTATION, table, TABLE_SCHEMAS[table]).filter(
-                F.col("race_year").isin(years)).count() if self.exists(table) else 0
+                in_years).count() if self.exists(table) else 0
             total = self._stored_count(table) if self.exists(table) else 0
             written = self.store.replace_partitions(fresh, PRESENTATION, table, "race_year")
             self._counts[table] = total - before + written

@@ -108,8 +108,13 @@ def points_finish_model(results: DataFrame, races: DataFrame, qualifying: DataFr
         "probability", vector_to_array(F.col("probability")).getItem(1))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score",
                                               metricName="areaUnderROC")
-    auc = evaluator.evaluate(scored.withColumn("score", F.col("probability")))
-    base = evaluator.evaluate(test.withColumn("score", -F.col("grid_slot")))
+    # The ROC area needs both outcomes among the scored results.
+    classes = test.select("label").distinct().count()
+    if classes == 2:
+        auc = evaluator.evaluate(scored.withColumn("score", F.col("probability")))
+        base = evaluator.evaluate(test.withColumn("score", -F.col("grid_slot")))
+    else:
+        auc = base = None
     metrics = {"auc": auc, "baseline_auc": base}
     write_text(results.sparkSession, f"{model_dir}/points_finish_model_metrics.json",
                json.dumps(metrics))

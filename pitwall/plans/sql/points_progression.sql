@@ -5,7 +5,8 @@
   WHERE r.driver_id IS NOT NULL
   GROUP BY ra.race_year, ra.round, r.race_id, r.driver_id)
 SELECT race_year, round, race_id, driver_id, race_points,
-       sum(race_points) OVER (PARTITION BY race_year, driver_id ORDER BY round, race_id
+       sum(race_points) OVER (PARTITION BY race_year, driver_id
+                              ORDER BY round NULLS FIRST, race_id
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          AS cumulative_points
 FROM per_race

@@ -2,9 +2,25 @@
 -- derived directly from the raw delivery tables (no replay):
 --   dimensions: the latest delivery's snapshot;
 --   facts: per merge key, the row of the latest delivery holding it, after the
---          within-delivery clean-up (results: NULL ids rejected, one row per
---          race and driver with the lowest resultId).
+--          within-delivery clean-up; a key repeated inside one delivery keeps
+--          its least row (columns in order, NULL first).
 WITH
+-- One delivery's results as the load keeps them: NULL ids rejected; per race
+-- and driver the lowest resultId (ties: least remaining columns, NULL first);
+-- then per (resultId, raceId) the lowest driverId.
+delivery_results AS (
+  SELECT * EXCLUDE (rn_key2) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_date, resultId, raceId
+                                 ORDER BY driverId, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST, position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST, points NULLS FIRST, laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST, fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST, fastestLapSpeed NULLS FIRST) AS rn_key2
+    FROM (
+      SELECT * EXCLUDE (rn_dup) FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId
+                                     ORDER BY resultId, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST, position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST, points NULLS FIRST, laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST, fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST, fastestLapSpeed NULLS FIRST) AS rn_dup
+        FROM results WHERE raceId IS NOT NULL AND driverId IS NOT NULL
+      ) WHERE rn_dup = 1
+    )
+  ) WHERE rn_key2 = 1
+),
 p_results AS (
   SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
          constructorId AS constructor_id, number, grid, position,
@@ -13,31 +29,35 @@ p_results AS (
          fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed, file_date
   FROM (
     SELECT *, row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) AS rn_key
-    FROM (
-      SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId
-                                   ORDER BY resultId) AS rn_dup
-      FROM results WHERE raceId IS NOT NULL AND driverId IS NOT NULL
-    ) WHERE rn_dup = 1
+    FROM delivery_results
   ) WHERE rn_key = 1
 ),
 p_lap_times AS (
   SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, file_date
   FROM (SELECT *, row_number() OVER (PARTITION BY raceId, driverId, lap
-                                     ORDER BY file_date DESC) AS rn FROM lap_times)
+                                     ORDER BY file_date DESC, position NULLS FIRST,
+                                              time NULLS FIRST, milliseconds NULLS FIRST) AS rn
+        FROM lap_times)
   WHERE rn = 1
 ),
 p_pit_stops AS (
   SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, milliseconds,
          file_date
   FROM (SELECT *, row_number() OVER (PARTITION BY raceId, driverId, stop
-                                     ORDER BY file_date DESC) AS rn FROM pit_stops)
+                                     ORDER BY file_date DESC, lap NULLS FIRST, time NULLS FIRST,
+                                              duration NULLS FIRST, milliseconds NULLS FIRST) AS rn
+        FROM pit_stops)
   WHERE rn = 1
 ),
 p_qualifying AS (
   SELECT qualifyId AS qualifying_id, raceId AS race_id, driverId AS driver_id,
          constructorId AS constructor_id, number, position, q1, q2, q3, file_date
   FROM (SELECT *, row_number() OVER (PARTITION BY qualifyId, raceId
-                                     ORDER BY file_date DESC) AS rn FROM qualifying)
+                                     ORDER BY file_date DESC, driverId NULLS FIRST,
+                                              constructorId NULLS FIRST, number NULLS FIRST,
+                                              position NULLS FIRST, q1 NULLS FIRST,
+                                              q2 NULLS FIRST, q3 NULLS FIRST) AS rn
+        FROM qualifying)
   WHERE rn = 1
 ),
 p_races AS (
@@ -60,13 +80,6 @@ p_drivers AS (
          name.forename || ' ' || name.surname AS name, dob, nationality, file_date
   FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)
 ),
-delivery_results AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId
-                                 ORDER BY resultId) AS rn_dup
-    FROM results WHERE raceId IS NOT NULL AND driverId IS NOT NULL
-  ) WHERE rn_dup = 1
-),
 joined_results AS (
   SELECT r.raceId AS race_id, ra.year AS race_year, ra.name AS race_name,
          c.location AS circuit_location,
