@@ -428,9 +428,15 @@ class Lakehouse:
             self._write_log(d, log)
             write_text(self.spark, f"{self.root}/_state/done/{d}/_SUCCESS", d)
             ran.append(d)
-        self.register_catalog()
+        if ran or not self._catalog_current():
+            self.register_catalog()
         return ran
 
+    def _catalog_current(self) -> bool:
+        """True when every stored table is already registered in this session."""
+        return all(self.spark.catalog.tableExists(f"{self.database(LAYER[n])}.{n}")
+                   for n in STORED_TABLES if self.exists(n))
+
     def _write_log(self, file_date: str, log: list[dict]) -> None:
         rows = [(r["file_date"], r["seq"], r["step"], r["rows_in"], r["rows_out"],
                  r["rows_stored"], r["status"], r["seconds"]) for r in log]
