@@ -39,10 +39,11 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     cal = races.select("race_id", "circuit_id", "race_year")
     race_best = (laps.groupBy("race_id").agg(F.min("milliseconds").alias("race_best"))
                  .join(cal, "race_id"))
-    circuit_best = race_best.groupBy("circuit_id").agg(F.min("race_best").alias("record"))
+    # One row per race: the circuit window is small however many laps there are.
     # Races with no circuit id form one group of their own, as in GROUP BY.
-    cb = circuit_best.withColumnRenamed("circuit_id", "cb_circuit")
-    record_races = (race_best.join(cb, race_best["circuit_id"].eqNullSafe(cb["cb_circuit"]))
+    record_races = (race_best
+                    .withColumn("record", F.min("race_best").over(
+                        Window.partitionBy("circuit_id")))
                     .filter(F.col("race_best") == F.col("record"))
                     .select("race_id", "circuit_id", "race_year", "record"))
     return (laps.join(record_races, "race_id")
