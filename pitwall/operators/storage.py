@@ -1,12 +1,14 @@
 """Stored Parquet tables: snapshot overwrite and the partition-rewrite step.
 
 Plain Parquet has no transactions, so a keyed change to a stored table is done
-as: find the partitions the change touches, read only those, apply a pure
-``DataFrame -> DataFrame`` change to them, write the result to a staging folder,
-then replace exactly those partitions from the staging copy with Spark's dynamic
-partition overwrite.  A table is never read and overwritten in the same job, and
-partitions the change does not touch are not rewritten.  This assumes a single
-writer per table and is atomic per partition, not across partitions.
+as: stage the incoming rows (their folders name the partitions they touch),
+read only those partitions, apply a pure ``DataFrame -> DataFrame`` change to
+them and write the result with Spark's dynamic partition overwrite, which
+writes to a job staging folder and swaps the new partitions in at commit.
+Partitions the change does not touch are not rewritten.  Whole-table rewrites
+(deletes that may empty partitions) stage the new content and then overwrite.
+This assumes a single writer per table and is atomic per partition, not
+across partitions.
 """
 
 from __future__ import annotations
@@ -86,8 +88,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 class TableStore:
     """A folder of stored tables, one sub-folder per ``layer/name``.
 
-    Folders this instance creates are remembered, so that clean-up (staging
-    copies, emptied partitions) only ever touches what it wrote itself.
+    Folders this instance creates are remembered, so that clean-up of staging
+    copies only ever touches what it wrote itself.
     """
 
     def __init__(self, spark: SparkSession, root: str, broadcast_rows: int = 1_000_000):
@@ -153,7 +155,6 @@ class TableStore:
         partition_col: str,
         incoming: DataFrame,
         change: Callable[[DataFrame | None, DataFrame], DataFrame],
-        drop_emptied: bool = False,
         observe: dict | None = None,
         schema=None,
     ) -> MergeStats:
@@ -164,8 +165,9 @@ class TableStore:
         another job.  ``change(stored, staged)`` receives the stored rows of
         those partitions (``None`` if the table does not exist yet) and the
         staged incoming rows, and returns the complete new content of those
-        partitions.  That content is staged again and then swapped in with a
-        dynamic partition overwrite, so untouched partitions keep their files.
+        partitions (every touched partition keeps at least its incoming rows).
+        It is swapped in with a dynamic partition overwrite, so untouched
+        partitions keep their files.
 
         ``observe`` maps names to aggregate columns evaluated over ``incoming``
         while it is staged (no extra pass); their values are returned.
@@ -199,15 +201,11 @@ class TableStore:
             small = stats.rows_in <= self.broadcast_rows
             new = change(stored, F.broadcast(staged) if small else staged)
             new = new.observe(after_obs, F.count(F.lit(1)).alias("n"))
-            self._write_partitioned(new, f"{staging}/out", partition_col, "overwrite")
+            # Dynamic overwrite writes the new partitions to a job staging folder
+            # and swaps them in at commit, so the table may be read by the same
+            # job; partitions without new rows are left untouched.
+            self._write_partitioned(new, path, partition_col, "overwrite", dynamic=True)
             stats.rows_before, stats.rows_after = before_obs.get["n"], after_obs.get["n"]
-            out = self.spark.read.schema(new.schema).parquet(f"{staging}/out")
-            self._write_partitioned(out, path, partition_col, "overwrite", dynamic=True,
-                                    rebalance=False)
-            if drop_emptied:
-                kept = set(self._partition_values(f"{staging}/out", partition_col))
-                self._drop_partitions(path, partition_col,
-                                      [v for v in stats.partitions if v not in kept])
         self._delete(staging)
         return stats
 
@@ -271,13 +269,6 @@ class TableStore:
                 values.append(int(text) if text.lstrip("-").isdigit() else text)
         return sorted(values)
 
-    def _drop_partitions(self, path: str, partition_col: str, values: list) -> None:
-        """Remove emptied partition folders of a table this store created."""
-        if path not in self._created:
-            return
-        for v in values:
-            self._delete(f"{path}/{partition_col}={v}")
-
     def _delete(self, path: str) -> None:
         owner = next((c for c in self._created if path == c or path.startswith(c + "/")), None)
         if owner is None:
