@@ -147,7 +147,7 @@ def utc_now() -> dt.datetime:
 
 class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, deliveries,
-                 data_source: str = "archive_feed", bucket_width: int = 64,
+                 data_source: str = "archive_feed", bucket_width: int = 256,
                  database_prefix: str | None = None,
                  history: tuple[str, ...] = ("drivers",)):
         self.spark = spark
