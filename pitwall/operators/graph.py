@@ -3,7 +3,7 @@
 Both avoid materialising one edge per pair of drivers in a race (which grows
 with the square of the field size).  PageRank over "finished behind" edges
 uses the race order directly: what a driver receives in a race is a suffix
-sum over the drivers who finished behind him.  Components link drivers
+sum over the drivers who finished behind.  Components link drivers
 through (race, team) group nodes instead of team-mate pairs.  Every iteration
 is checkpointed to the session's checkpoint folder so lineage stays short.
 """

@@ -3,7 +3,7 @@
 Every function takes processed tables as DataFrames and returns the report.
 Per-car windows are partitioned by (race_id, driver_id), per-race windows by
 race_id: both are bounded by the size of one race, whatever the total volume,
-so a driver who enters every race never puts all his rows in one task.
+so a driver who enters every race never puts all of their rows in one task.
 """
 
 from __future__ import annotations
