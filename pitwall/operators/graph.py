@@ -60,26 +60,49 @@ def finish_order_pagerank(finishes: DataFrame, damping: float = 0.85, tol: float
     return scores.select("driver_id", "score")
 
 
-def group_components(memberships: DataFrame, node: str, group: list[str],
-                     max_iter: int = 1000) -> DataFrame:
+def link_components(links: DataFrame) -> DataFrame:
+    """(id, component_id) for every id in ``links`` (columns ``a`` and ``b``, longs): the least id it is connected to.
+
+    Each round an id hangs itself and its parent under the least grandparent
+    among its neighbours, and every id then moves up to its grandparent, so even
+    a chain of ids needs a number of rounds that grows with the logarithm of its
+    length only. Ends when a round changes nothing. Null ends are ignored.
+    """
+    links = links.filter("a is not null and b is not null")
+    both = links.select("a", "b").union(links.select(F.col("b"), F.col("a")))
+    edges = _cut(both.filter("a <> b").distinct())
+    lone = links.filter("a = b").select(F.col("a").alias("id"), F.col("a").alias("parent"))
+    first = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b"))
+    tree = _cut(first.select("id", F.least("id", "b").alias("parent")).union(lone)
+                .groupBy("id").agg(F.min("parent").alias("parent")))
+    while True:
+        up = tree.select(F.col("id").alias("parent"), F.col("parent").alias("top"))
+        lifted = _cut(tree.join(up, "parent").select("id", "parent", "top"))
+        near = (edges.join(lifted.select(F.col("id").alias("b"), "top"), "b")
+                .groupBy(F.col("a").alias("id")).agg(F.min("top").alias("near")))
+        offers = lifted.join(near, "id", "left").select(
+            "id", "parent", F.least("top", F.coalesce("near", "top")).alias("offer"))
+        new = _cut(offers.select("id", F.col("offer").alias("parent"))
+                   .union(offers.select(F.col("parent").alias("id"), F.col("offer").alias("parent")))
+                   .groupBy("id").agg(F.min("parent").alias("parent")))
+        moved = new.join(lifted.select("id", F.col("parent").alias("old")), "id").filter("parent <> old")
+        tree = new
+        if moved.isEmpty():
+            return tree.select("id", F.col("parent").alias("component_id"))
+
+
+def group_components(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
     """Connected components of nodes linked by sharing a group.
 
-    ``memberships`` lists (node, group...) rows.  Labels start as the node id
-    and repeatedly take the least label among the node's groups until nothing
-    changes; the final label is the least node id of the component.
+    ``memberships`` lists (node, group...) rows; nodes are longs. Every node is
+    linked to the least node of each of its groups, which connects the same
+    nodes as all pairs would. The component id is its least node.
     """
-    m = _cut(memberships.select(F.col(node).alias("node"), *group).distinct())
-    labels = _cut(m.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iter):
-        group_min = (m.join(labels, "node").groupBy(*group).agg(F.min("label").alias("g")))
-        proposed = (m.join(group_min, group).groupBy("node").agg(F.min("g").alias("g")))
-        new = _cut(labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("g", "label")).alias("label"),
-            (F.coalesce("g", "label") < F.col("label")).alias("moved")))
-        moved = new.filter("moved").limit(1).count()
-        labels = new.select("node", "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias(node), F.col("label").alias("component_id"), "component_size")
+    m = memberships.select(F.col(node).alias("a"), *group)
+    least = m.groupBy(*group).agg(F.min("a").alias("b"))
+    labels = link_components(m.join(least, group))
+    alone = m.select(F.col("a").alias("id")).distinct().join(labels, "id", "left").select(
+        "id", F.coalesce("component_id", "id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return alone.join(sizes, "component_id", "left").select(
+        F.col("id").alias(node), "component_id", F.coalesce("component_size", F.lit(1).cast("long")).alias("component_size"))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from pitwall.operators.graph import finish_order_pagerank, group_components
+from pitwall.operators.graph import finish_order_pagerank, group_components, link_components
 
 
 def _races(seed=5, races=12, drivers=9):
@@ -81,3 +81,11 @@ def test_components_match_union_find(spark):
     for c in comp.values():
         sizes[c] = sizes.get(c, 0) + 1
     assert got == {d: (min(x for x in comp if comp[x] == c), sizes[c]) for d, c in comp.items()}
+
+
+def test_a_long_chain_is_one_component(spark):
+    ids = list(range(3000))
+    random.Random(3).shuffle(ids)
+    links = spark.createDataFrame([*zip(ids[:-1], ids[1:]), (5000, 5001), (7000, 7000)], "a long, b long")
+    got = {r.id: r.component_id for r in link_components(links).collect()}
+    assert got == {**dict.fromkeys(ids, 0), 5000: 5000, 5001: 5000, 7000: 7000}
