@@ -43,7 +43,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document."""
-    return encode_pieces(docs, piece_model()).select("doc_id", "lang", "source", "pieces")
+    return encode_pieces(docs, piece_model(), keep_text=False)
 
 
 STAGES = [

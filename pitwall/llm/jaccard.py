@@ -6,8 +6,9 @@ How links are found without comparing all documents:
    (kept in a table of fixed size, so unrelated n-grams may share a count; any
    order gives the same links, a good one makes them cheap).
 2. Two sets that are similar enough must share an n-gram among the first few of
-   each. Documents that share one meet at the least of them, their hub. Equal
-   sets are one document here.
+   each. Documents of similar size that share one meet at the least of them,
+   their hub. Equal sets are one document here. Short parity bitmaps then drop
+   those whose sets differ too much from all others that they meet.
 3. Where documents meet, their sets go into a prefix tree, common n-grams first.
    A set is searched in the tree before it joins it: overlap with a branch is
    counted once for all sets below, branches that can't reach the similarity
@@ -33,6 +34,8 @@ from pitwall.operators.graph import link_components
 
 _COUNTERS = 1 << 20
 _PIECES = 64
+_CLASSES = 256
+_SLOTS = 1 << 20
 
 
 def _shingles(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +62,53 @@ def shingle_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
             yield own[np.append(True, own[1:] != own[:-1])] if len(own) else own
 
 
+def _marks(own: np.ndarray, percent: int) -> tuple[int, int]:
+    """Two fingerprints of a set. The low bits of the first are its size class: similar sets are at most one class apart."""
+    size = int(np.log(max(len(own), 1)) / -np.log(percent / 100)) if percent < 100 else 0
+    mark = own.sum(dtype=np.uint64) & np.uint64(2**64 - _CLASSES) | np.uint64(size % _CLASSES)
+    check = ((own >> np.uint64(7)) * (own | np.uint64(1))).sum(dtype=np.uint64)
+    return int(mark.view(np.int64)), int(check.view(np.int64))
+
+
+def _parity(own: np.ndarray) -> bytes:
+    """A bit for each slot of a hash table, set if an odd number of members fall there; at least as many slots as members.
+
+    Members that two sets share cancel out when their bitmaps are added, so these differ in no more bits than the sets do.
+    """
+    slots = 1 << max(6, int(len(own) - 1).bit_length())
+    odd = np.bincount((own & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _possible(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
+    """Which sets could be similar enough to another one, by their bitmaps."""
+    width = min(map(len, bitmaps))
+    bits = np.zeros((len(bitmaps), width), np.uint8)
+    for i, bitmap in enumerate(bitmaps):
+        bits[i] = np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint8).reshape(-1, width), axis=0)
+    found = np.zeros(len(bitmaps), bool)
+    for i in range(len(bitmaps) - 1):
+        apart = np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(1, dtype=np.int64)
+        near = (100 + percent) * apart <= (100 - percent) * (sizes[i + 1 :] + sizes[i])
+        found[i] |= near.any()
+        found[i + 1 :] |= near
+    return found
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame], cell: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Rows sorted by ``cell`` in frames that hold whole groups only, and where the groups start (the last start is the end)."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        keys = rows[cell].to_numpy()
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))) if len(rows) else np.zeros(1, int)
+        if starts[-1]:
+            yield rows.iloc[: starts[-1]], starts
+        rest = rows.iloc[starts[-1] :].reset_index(drop=True)
+    if rest is not None and len(rest):
+        yield rest, np.array([0, len(rest)])
+
+
 def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(_COUNTERS - 1)).astype(np.int64)
 
@@ -176,9 +226,9 @@ def _insert(root: _Branch, path: np.ndarray, x: int, same) -> None:
 
 
 def _meet(members: DataFrame, texts: DataFrame, cell: list[str], n: int, percent: int, counts) -> DataFrame:
-    """Join the documents of each cell (columns ``cell`` and id); links as (hub, a, b), documents not connected to the hub with null b."""
+    """Join the documents of each cell (columns ``cell`` and id): links as (size, hub, a, b), documents not connected to the hub with null b."""
 
-    def links(hub: int, ids: np.ndarray, texts: list[str]) -> list[tuple]:
+    def links(size: int, hub: int, ids: np.ndarray, texts: list[str]) -> list[tuple]:
         order = np.argsort(ids, kind="stable")
         order = order[np.append(True, np.diff(ids[order]) != 0)]
         ids = ids[order]
@@ -186,32 +236,29 @@ def _meet(members: DataFrame, texts: DataFrame, cell: list[str], n: int, percent
         found = [(int(ids[a]), int(ids[b])) for a, b in tree_links(sets, counts.value, percent)]
         near, grown = {hub}, True
         while grown:
-            size = len(near)
+            before = len(near)
             for a, b in found:
                 if a in near or b in near:
                     near |= {a, b}
-            grown = len(near) > size
-        return [(hub, a, b) for a, b in found] + [(hub, int(i), None) for i in ids if int(i) not in near]
+            grown = len(near) > before
+        return [(size, hub, a, b) for a, b in found] + [(size, hub, int(i), None) for i in ids if int(i) not in near]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            keys = rows[cell].to_numpy()
-            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
-            yield from emit(rows.iloc[: starts[-1]], starts)
-            rest = rows.iloc[starts[-1] :].reset_index(drop=True)
-        if rest is not None:
-            yield from emit(rest, np.array([0, len(rest)]))
-
-    def emit(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
-        hubs, ids, texts, out = rows["hub"].to_numpy(), rows["id"].to_numpy(), rows["text"].tolist(), []
+        for rows, starts in _whole_groups(batches, cell):
+            yield emit(rows, starts)
+
+    def emit(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        sizes, hubs, ids, texts, out = *(rows[c].to_numpy() for c in ("size", "hub", "id")), rows["text"].tolist(), []
         for a, b in zip(starts[:-1], starts[1:], strict=True):
-            out += links(int(hubs[a]), ids[a:b], texts[a:b])
-        yield pd.DataFrame(out, columns=["hub", "a", "b"]).astype({"hub": "int64", "a": "int64", "b": "Int64"})
+            out += links(int(sizes[a]), int(hubs[a]), ids[a:b], texts[a:b])
+        return pd.DataFrame(out, columns=["size", "hub", "a", "b"]).astype({"size": "int64", "hub": "int64", "a": "int64", "b": "Int64"})
 
+    # Most texts meet no other. Their ids' slots, a table of bounded size, keep them out of the join.
+    slot = F.pmod(F.hash("id"), F.lit(_SLOTS))
+    wanted = members.select(slot.alias("slot")).distinct()
+    texts = texts.withColumn("slot", slot).join(F.broadcast(wanted), "slot", "left_semi").drop("slot")
     rows = members.join(texts, "id").repartition(*cell).sortWithinPartitions(*cell)
-    return rows.mapInPandas(run, "hub long, a long, b long")
+    return rows.mapInPandas(run, "size long, hub long, a long, b long")
 
 
 def similar_documents(
@@ -231,46 +278,79 @@ def similar_documents(
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
     counts = spark.sparkContext.broadcast(_count(texts.select("text"), n))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(len(own), *_marks(own, percent), _parity(own)) for own in shingle_sets(batch["text"].tolist(), n)]
+            yield pd.DataFrame(rows, columns=["n_shingles", "mark", "check", "parity"]).assign(id=batch["id"].to_numpy())
+
+    def firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for own in shingle_sets(batch["text"].tolist(), n):
-                first = _rare_first(own, counts.value)[: len(own) - -(-percent * len(own) // 100) + 1] if len(own) else own
-                marks = own.sum(dtype=np.uint64), ((own >> np.uint64(7)) * (own | np.uint64(1))).sum(dtype=np.uint64)
-                rows.append((len(own), *np.array(marks, np.uint64).view(np.int64).tolist(), first.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "mark", "check", "first"]).assign(id=batch["id"].to_numpy())
+                if len(own):
+                    first = _rare_first(own, counts.value)[: len(own) - -(-percent * len(own) // 100) + 1]
+                    rows.append((_marks(own, percent)[0], first.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["mark", "first"]).astype({"mark": "int64"})
 
     same = ["n_shingles", "mark", "check"]
-    sets = stored(texts.mapInPandas(describe, "id long, n_shingles long, mark long, check long, first array<long>"), "sets")
-    least = sets.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("hub"))
-    owned = sets.join(least, same, "left").withColumn("first", F.when(F.col("id") == F.col("hub"), F.col("first")))
-    owners = stored(owned.select("id", "n_shingles", "hub", "first"), "owners")
-
-    first = owners.select("id", F.explode("first").alias("shingle"))
-    shared = first.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last")
-    members = stored(first.join(shared.drop("last"), "shingle").select("hub", "id").distinct(), "members")
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("id") / block).cast("int").alias("blocks"))
-    placed = members.join(sizes, "hub").withColumn(
-        "block",
-        F.explode(
-            F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
-                F.array(F.pmod(F.hash("id"), "blocks"))
-            )
-        ),
+    known = stored(texts.mapInPandas(sets, "id long, n_shingles long, mark long, check long, parity binary"), "sets")
+    least = known.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("least"))
+    owners = stored(known.drop("parity").join(least, same, "left").select("id", "n_shingles", "mark", "least"), "owners")
+    distinct = known.drop("check").join(owners.filter("id = least").select("id").distinct(), "id", "left_semi")
+
+    # Equal sets have one mark, so here they count once. The rare different sets with one mark just meet as well.
+    first = texts.select("text").mapInPandas(firsts, "mark long, first array<long>").select("mark", F.explode("first").alias("shingle"))
+    shared = first.groupBy("shingle").agg(F.min("mark").alias("hub"), F.max("mark").alias("last")).filter("hub < last")
+    near = stored(first.join(shared.drop("last"), "shingle").select("hub", "mark").distinct(), "near")
+    members = stored(_cells(near, distinct, block, percent), "members")
+    sizes = members.groupBy("size", "hub").agg(F.ceil(F.count("id") / block).cast("int").alias("blocks"))
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    one = F.array(F.pmod(F.hash("id"), "blocks"))
+    placed = members.join(sizes, ["size", "hub"]).withColumn(
+        "block", F.explode(F.when(F.col("id") == F.col("hub"), everywhere).otherwise(one))
     )
-    found = stored(_meet(placed.drop("blocks"), texts, ["hub", "block"], n, percent, counts), "links")
+    cell = ["size", "hub", "block"]
+    found = stored(_meet(placed.select(*cell, "id"), texts, cell, n, percent, counts), "links")
 
-    apart = found.filter("b is null").select("hub", F.col("a").alias("id")).join(sizes.filter("blocks > 1"), "hub")
-    parts = apart.groupBy("hub").agg(F.ceil(F.count("id") / block).cast("int").alias("parts"))
-    left = apart.join(parts, "hub").select(
-        "hub", "id", F.pmod(F.hash("id"), "parts").alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    apart = found.filter("b is null").select("size", "hub", F.col("a").alias("id")).join(sizes.filter("blocks > 1"), ["size", "hub"])
+    parts = apart.groupBy("size", "hub").agg(F.ceil(F.count("id") / block).cast("int").alias("parts"))
+    left = apart.join(parts, ["size", "hub"]).select(
+        "size", "hub", F.explode(everywhere).alias("block"), F.pmod(F.hash("id"), "parts").alias("part"), "id"
     )
-    right = placed.join(parts, "hub").select(
-        "hub", "id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block"
-    )
-    rest = _meet(left.union(right), texts, ["hub", "block", "part"], n, percent, counts)
+    each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    right = placed.join(parts, ["size", "hub"]).select("size", "hub", "block", each, "id")
+    rest = _meet(left.union(right), texts, [*cell, "part"], n, percent, counts)
     links = found.union(rest).filter("b is not null").select("a", "b")
-    components = link_components(links).withColumnRenamed("id", "hub")
-    return owners.drop("first").join(components, "hub", "left").select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "hub", "id").alias("component_id")
+    components = link_components(links).withColumnRenamed("id", "least")
+    return owners.drop("mark").join(components, "least", "left").select(
+        F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "least", "id").alias("component_id")
+    )
+
+
+def _cells(near: DataFrame, sets: DataFrame, block: int, percent: int) -> DataFrame:
+    """(size, hub, id): who meets where, from (hub, mark) rows. The hub of a cell is its least id.
+
+    Similar sets are in one size class or in neighbouring ones, so a cell holds
+    the sets of class ``size`` and those of the class below, if both or several
+    of the upper class are there. Cells of more than ``block`` documents stay whole.
+    """
+    own = F.col("mark").bitwiseAND(_CLASSES - 1)
+    near = near.withColumn("own", own).withColumn("size", F.explode(F.array("own", (F.col("own") + 1) % _CLASSES)))
+    used = near.groupBy("size", "hub").agg(
+        F.min("mark").alias("first"), F.max("mark").alias("last"), F.bool_or(F.col("own") == F.col("size")).alias("upper"),
+        F.count("mark").alias("members"),
     )
+    used = used.filter("first < last and upper").select("size", "hub", "members")
+    near = near.join(used, ["size", "hub"]).select("size", "hub", "mark", "members").join(sets, "mark").drop("mark")
+
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, starts in _whole_groups(batches, ["size", "hub"]):
+            sizes, bitmaps = rows["n_shingles"].to_numpy(), rows["parity"].tolist()
+            keep = np.concatenate([_possible(sizes[a:b], bitmaps[a:b], percent) for a, b in zip(starts[:-1], starts[1:], strict=True)])
+            yield rows.loc[keep, ["size", "hub", "id"]]
+
+    small = near.filter(F.col("members") <= block).drop("members").repartition("size", "hub").sortWithinPartitions("size", "hub")
+    large = near.filter(F.col("members") > block).select("size", "hub", "id")
+    near = stored(small.mapInPandas(possible, "size long, hub long, id long").union(large), "cells")
+    least = near.groupBy("size", "hub").agg(F.min("id").alias("least"))
+    return near.join(least, ["size", "hub"]).select("size", F.col("least").alias("hub"), "id").distinct()

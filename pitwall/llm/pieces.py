@@ -19,9 +19,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from pitwall.llm.features import mix
@@ -29,8 +31,10 @@ from pitwall.llm.features import mix
 SPACE = "▁"
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
 #: Words whose lattices a worker keeps before it starts afresh.
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 150_000
 _SLOTS = 1 << 18
+#: Texts encoded at a time.
+_ROWS = 128
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -220,28 +224,34 @@ def _shipped(docs: DataFrame, model_file: str) -> str:
     return os.path.basename(model_file)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text", sharpness: float = 1.0) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text", sharpness: float = 1.0, keep_text: bool = True
+) -> DataFrame:
     """``docs`` with pieces, the ids of a sampled segmentation; a column of this name is replaced.
 
     The segmentation depends on the row's key (a long; null counts as 0) and
     text alone. A null text gives null, an empty one no pieces. ``sharpness``:
     how strongly frequent pieces are preferred; high values come close to the
-    single best segmentation.
+    single best segmentation. Without ``keep_text`` the text column is left out.
     """
     name = _shipped(docs, model_file)
+    columns = [c for c in docs.columns if c not in ("pieces", *([] if keep_text else [text]))]
+    number = F.coalesce(F.col(key).cast("long"), F.lit(0).cast("long"))
+    rows = docs.select(*columns, F.struct(number.alias("key"), F.col(text).alias("text")).alias("pieces"))
 
-    @F.pandas_udf("array<int>")
-    def encode(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(name, sharpness)
-        for texts, keys in series:
-            found, values = [], texts.tolist()
-            numbers = keys.to_numpy(np.int64)
-            for start in range(0, len(values), 256):
-                found += sampler.encode(values[start : start + 256], numbers[start : start + 256])
-            yield pd.Series(found, index=texts.index, dtype=object)
-
-    number = F.coalesce(F.col(key).cast("long"), F.lit(0).cast("long"))
-    return docs.withColumn("pieces", F.when(F.col(text).isNotNull(), encode(F.col(text), number)))
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(start, _ROWS)
+                keys, texts = part.column(len(columns)).flatten()
+                found = sampler.encode(texts.to_pylist(), keys.to_numpy(zero_copy_only=False))
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                pieces = pa.ListArray.from_arrays(ends, np.concatenate(found), mask=texts.is_null())
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces], [*columns, "pieces"])
+
+    schema = docs.select(*columns).schema.add("pieces", ArrayType(IntegerType()))
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_pieces(docs: DataFrame, model_file: str, pieces: str = "pieces", sharpness: float = 1.0) -> Column:

@@ -88,7 +88,7 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Every document as the ids of a sampled segmentation."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    return encode_pieces(docs, piece_model()).select("doc_id", "pieces")
+    return encode_pieces(docs, piece_model(), keep_text=False)
 
 
 def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
