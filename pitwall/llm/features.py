@@ -2,7 +2,7 @@
 
 Texts are joined into one byte array per block, so the cost of a feature is a
 few array operations for all documents of the block instead of a Python loop
-over words. Blocks hold about half a megabyte, so memory stays flat however many
+over words. Blocks hold about a quarter of a megabyte, so memory stays flat however many
 rows an Arrow batch has; one longer text makes a block of its own.
 """
 
@@ -14,8 +14,8 @@ import numpy as np
 
 #: Between texts: long enough that no n-gram of up to four bytes reaches from one text into the next.
 GAP = b"\n\n\n"
-BLOCK_BYTES = 1 << 19
-BLOCK_TEXTS = 512
+BLOCK_BYTES = 1 << 18
+BLOCK_TEXTS = 256
 
 _random = np.random.default_rng(20)
 _BYTE_KEYS = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -31,7 +31,7 @@ from pitwall.llm.features import mix
 SPACE = "▁"
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
 #: Words whose lattices a worker keeps before it starts afresh.
-_KEPT_WORDS = 150_000
+_KEPT_WORDS = 100_000
 _SLOTS = 1 << 18
 #: Texts encoded at a time.
 _ROWS = 128
@@ -64,7 +64,7 @@ class PieceSampler:
         self.least = -sharpness * np.log(len(normal) + 1)
         self._index(pieces, -sharpness * np.log(np.arange(1, len(normal) + 1)))
         self.texts = {i: p.encode() for p, i in pieces.items()} | {int(i): bytes([b]) for b, i in enumerate(self.bytes)}
-        self._forget()
+        self.forget()
 
     def _index(self, pieces: dict[str, int], weights: np.ndarray) -> None:
         """The pieces as a tree of letters: a hash table from (node, letter) to the next node."""
@@ -97,7 +97,7 @@ class PieceSampler:
             open_keys = open_keys[~hit & (there >= 0)]
         return result
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start without any lattice. Nodes are numbered through; the ways into node n are drawn by numbers from n to n + 1."""
         self.words: dict[str, int] = {}
         self.until, self.before, self.piece = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
@@ -168,7 +168,7 @@ class PieceSampler:
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray]:
         """A sampled segmentation of each text as piece ids; the same for the same text and key wherever it is drawn."""
         if len(self.words) > _KEPT_WORDS:
-            self._forget()
+            self.forget()
         cut = [_WORDS.findall(text or "") for text in texts]
         words = list(chain.from_iterable(cut))
         new = set(words).difference(self.words)
@@ -249,6 +249,7 @@ def encode_pieces(
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 pieces = pa.ListArray.from_arrays(ends, np.concatenate(found), mask=texts.is_null())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces], [*columns, "pieces"])
+        sampler.forget()  # the worker process may live on for other work
 
     schema = docs.select(*columns).schema.add("pieces", ArrayType(IntegerType()))
     return rows.mapInArrow(encode, schema)
