@@ -21,6 +21,9 @@ from pitwall.llm.vectors import RESULT, best, matrix, ranked, usable_vectors
 
 #: Room for rounding in the bounds, which are computed in floating point.
 _SLACK = 1e-9
+#: Queries that a group holds on average.
+_GROUP = 1024
+_ROWS = 512
 
 
 def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,26 +95,31 @@ def _join(rows: DataFrame, is_query: Column, k: int, pivots: int, block: int) ->
     owner = np.array([r.pivot for r in summary for _ in r.distances], int)
     inner = np.array([d for r in summary for d in r.distances], float)
 
+    asked = rows.filter(is_query).dropDuplicates(["id"]).select("id", "vector")
+    queries = asked.count()
+    # Every group of queries gets data of its own, so there are no more groups than the queries fill.
+    own = centres[: -(-queries // _GROUP) or 1]
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             points = matrix(batch["vector"]) if len(batch) else np.zeros((0, centres.shape[1]))
-            group, distance = _nearest(points, centres)
+            group, distance = _nearest(points, own)
             norm = np.linalg.norm(points, axis=1)
             reach = (points @ centres.T)[:, owner] - norm[:, None] * inner
             least = np.partition(reach, -(k + 1), axis=1)[:, -(k + 1)] if len(inner) > k else np.full(len(points), -np.inf)
             yield batch.assign(pivot=group, distance=distance, least=least)
 
-    asked = rows.filter(is_query).dropDuplicates(["id"]).select("id", "vector")
     asked = asked.mapInPandas(place, "id long, vector array<double>, pivot int, distance double, least double")
-    asked = asked.withColumn("part", F.pmod(F.hash("id"), F.lit(-(-asked.count() // block) or 1)))
+    asked = asked.withColumn("part", F.pmod(F.hash("id"), F.lit(-(-queries // block) or 1)))
     groups = asked.groupBy("pivot", "part").agg(F.max("distance"), F.min("least")).orderBy("pivot", "part").collect()
     pivot, part, radius, least = (np.array([g[c] for g in groups]) for c in range(4))
     across = -(-rows.count() // block) or 1
 
     def replicate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(groups):
-                points = matrix(batch["vector"]) if len(batch) else np.zeros((0, centres.shape[1]))
+        for whole in batches:
+            for start in range(0, len(whole) if groups else 0, _ROWS):
+                batch = whole.iloc[start : start + _ROWS]
+                points = matrix(batch["vector"])
                 norm = np.linalg.norm(points, axis=1)[:, None]
                 most = points @ centres[pivot].T + norm * radius
                 row, group = np.nonzero(most + _SLACK * (1 + np.abs(most)) >= least)

@@ -31,8 +31,9 @@ def _results(df):
     return out
 
 
-@pytest.mark.parametrize("block", [8192, 150])
-def test_exact_products_equal_comparing_all(spark, points, block):
+@pytest.mark.parametrize(("block", "group"), [(8192, 1024), (150, 5)])
+def test_exact_products_equal_comparing_all(spark, points, block, group, monkeypatch):
+    monkeypatch.setattr("pitwall.llm.topk._GROUP", group)
     got = _results(top_products(_table(spark, points), F.col("id") % 25 == 0, k=7, pivots=12, block=block))
     whole = np.vstack([np.floor(1024 * points.astype(float)), np.zeros(16)]).astype(int)
     ids = np.append(np.arange(len(points)), 2040)
