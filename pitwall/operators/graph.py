@@ -18,8 +18,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def finish_order_pagerank(finishes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                          max_iter: int = 1000) -> DataFrame:
+def finish_order_pagerank(finishes: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank where each race adds weight 1 to edge i -> j when i finished behind j.
 
     ``finishes`` has one row per (race_id, driver_id) with a non-NULL
@@ -40,7 +39,7 @@ def finish_order_pagerank(finishes: DataFrame, damping: float = 0.85, tol: float
     dangling = scores.filter(F.col("w") == 0).agg(F.sum("score")).collect()[0][0] or 0.0
     behind = (Window.partitionBy("race_id").orderBy(F.col("position").desc())
               .rangeBetween(Window.unboundedPreceding, -1))
-    for _ in range(max_iter):
+    while True:
         share = scores.filter(F.col("w") > 0).select(
             "driver_id", (F.col("score") / F.col("w")).alias("x"))
         inflow = (f.join(share, "driver_id", "left")
@@ -56,8 +55,7 @@ def finish_order_pagerank(finishes: DataFrame, damping: float = 0.85, tol: float
         change, dangling = stats["change"], stats["dangling"] or 0.0
         scores = new.select("driver_id", "w", F.col("new").alias("score"))
         if change < tol:
-            break
-    return scores.select("driver_id", "score")
+            return scores.select("driver_id", "score")
 
 
 def link_components(links: DataFrame) -> DataFrame:

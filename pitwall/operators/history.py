@@ -99,10 +99,16 @@ def state_at(changes: DataFrame, keys: Sequence[str], version: int,
 
 
 def state_at_time(changes: DataFrame, keys: Sequence[str], ts: dt.datetime) -> DataFrame:
-    """The table at the latest version committed at or before ``ts`` (empty if none)."""
+    """The table at the latest version committed at or before ``ts``.
+
+    Empty if the history began later; an error if that version was purged.
+    """
     cutoff = instant(ts)
     v = changes.filter(F.col("_committed_at") <= cutoff).agg(F.max("_version")).collect()[0][0]
     if v is None:
+        purged = changes.filter("_operation = 'PURGE'").agg(F.min("_committed_at")).collect()[0][0]
+        if purged is not None:
+            raise HistoryUnavailable(f"versions before {purged} were purged, so {ts} can't be read")
         data = [c for c in changes.columns if c not in META]
         return changes.limit(0).select(*data)
     return state_at(changes, keys, v)

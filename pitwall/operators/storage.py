@@ -13,11 +13,13 @@ across partitions.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 # Commit task output with one rename instead of two.
@@ -25,7 +27,7 @@ COMMITTER_OPTION = "mapreduce.fileoutputcommitter.algorithm.version"
 
 
 class MergeStats:
-    """Counts gathered while a partition rewrite runs (no extra jobs)."""
+    """Row counts of a partition rewrite, taken from what is stored."""
 
     def __init__(self, observed: dict):
         self.rows_in = observed.pop("__rows", 0)
@@ -92,11 +94,50 @@ class TableStore:
     copies only ever touches what it wrote itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str, broadcast_rows: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.broadcast_rows = broadcast_rows
         self._created: set[str] = set()
+        self._finish_interrupted()
+
+    # -- replacing stored rows -----------------------------------------------
+    # Spark deletes old partitions before it puts new ones in their place. So that a
+    # stop in between loses nothing, new content is first written in full elsewhere and
+    # marked ready; whoever opens the store next finishes a replacement that is ready
+    # but not done.
+    def _replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str],
+                 whole: bool) -> int:
+        """Replace a table, or the partitions that ``df`` has rows in; returns the rows written."""
+        pending = f"{self.root}/_pending/{layer}.{name}.{uuid.uuid4().hex}"
+        self._created.add(pending)
+        writer = df.hint("rebalance", *partition_by) if partition_by else df
+        writer.write.option(COMMITTER_OPTION, "2").partitionBy(*partition_by).parquet(f"{pending}/rows")
+        plan = {"layer": layer, "name": name, "partition_by": partition_by, "whole": whole,
+                "schema": df.schema.jsonValue()}
+        write_text(self.spark, f"{pending}/plan", json.dumps(plan))
+        write_text(self.spark, f"{pending}/ready/_SUCCESS", "")
+        self._swap_in(pending)
+        rows = self.spark.read.schema(df.schema).parquet(f"{pending}/rows").count()
+        self._delete(pending)
+        return rows
+
+    def _swap_in(self, pending: str) -> None:
+        plan = json.loads(read_text(self.spark, f"{pending}/plan"))
+        rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{pending}/rows")
+        if plan["partition_by"]:
+            rows = rows.hint("rebalance", *plan["partition_by"])
+        w = rows.write.mode("overwrite").option(COMMITTER_OPTION, "2")
+        if not plan["whole"]:
+            w = w.option("partitionOverwriteMode", "dynamic")
+        w.partitionBy(*plan["partition_by"]).parquet(self.path(plan["layer"], plan["name"]))
+        write_text(self.spark, f"{pending}/done/_SUCCESS", "")
+
+    def _finish_interrupted(self) -> None:
+        for name in list_dirs(self.spark, f"{self.root}/_pending"):
+            pending = f"{self.root}/_pending/{name}"
+            steps = list_dirs(self.spark, pending)
+            if "ready" in steps and "done" not in steps:
+                self._swap_in(pending)
 
     # -- locations ---------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -118,9 +159,12 @@ class TableStore:
     # -- whole-table writes -------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str,
                   partition_by: Iterable[str] = ()) -> None:
-        """Replace a table with ``df``; ``df`` must not read the same table."""
+        """Replace a table with ``df``, which may read the same table."""
         partition_by = list(partition_by)
         path = self.path(layer, name)
+        if self.exists(layer, name):
+            self._replace(df, layer, name, partition_by, whole=True)
+            return
         if not path_exists(self.spark, path):
             self._created.add(path)
         writer = df
@@ -166,83 +210,48 @@ class TableStore:
         those partitions (``None`` if the table does not exist yet) and the
         staged incoming rows, and returns the complete new content of those
         partitions (every touched partition keeps at least its incoming rows).
-        It is swapped in with a dynamic partition overwrite, so untouched
-        partitions keep their files.
+        Untouched partitions keep their files.
 
-        ``observe`` maps names to aggregate columns evaluated over ``incoming``
-        while it is staged (no extra pass); their values are returned.
+        ``observe`` maps names to aggregate columns evaluated over the staged
+        rows; their values are returned.
         ``schema`` is the stored table's schema (inferred from files if omitted).
         """
         staging = self._staging(layer, name)
-        in_obs = Observation(f"in_{uuid.uuid4().hex[:8]}")
-        metrics = {"__rows": F.count(F.lit(1))}
-        metrics.update(observe or {})
-        observed = incoming.observe(in_obs, *[c.alias(k) for k, c in metrics.items()])
-        self._write_partitioned(observed, f"{staging}/in", partition_col, "overwrite")
-        stats = MergeStats(dict(in_obs.get))
+        self._write_partitioned(incoming, f"{staging}/in", partition_col, "overwrite")
         staged = self.spark.read.schema(incoming.schema).parquet(f"{staging}/in")
+        metrics = {"__rows": F.count(F.lit(1)), **(observe or {})}
+        found = staged.agg(*[c.alias(k) for k, c in metrics.items()]).collect()[0]
+        stats = MergeStats(found.asDict())
         stats.partitions = self._partition_values(f"{staging}/in", partition_col)
-        path = self.path(layer, name)
         if not self.exists(layer, name):
-            out_obs = Observation(f"out_{uuid.uuid4().hex[:8]}")
-            new = change(None, staged).observe(out_obs, F.count(F.lit(1)).alias("n"))
-            self.overwrite(new, layer, name, [partition_col])
-            stats.rows_before, stats.rows_after = 0, out_obs.get["n"]
+            self.overwrite(change(None, staged), layer, name, [partition_col])
+            stats.rows_after = self.read(layer, name, schema or incoming.schema).count()
         elif stats.partitions:
-            before_obs = Observation(f"before_{uuid.uuid4().hex[:8]}")
-            after_obs = Observation(f"after_{uuid.uuid4().hex[:8]}")
-            stored = (self.read(layer, name, schema)
-                      .filter(F.col(partition_col).isin(stats.partitions))
-                      .observe(before_obs, F.count(F.lit(1)).alias("n")))
-            # A delivery is usually far smaller than the partitions it touches.
-            # When its measured row count is below the bound, its rows are
-            # broadcast to the keyed joins, so the stored partitions are merged
-            # where they are read, without a shuffle.
-            small = stats.rows_in <= self.broadcast_rows
-            new = change(stored, F.broadcast(staged) if small else staged)
-            new = new.observe(after_obs, F.count(F.lit(1)).alias("n"))
-            # Dynamic overwrite writes the new partitions to a job staging folder
-            # and swaps them in at commit, so the table may be read by the same
-            # job; partitions without new rows are left untouched.
-            self._write_partitioned(new, path, partition_col, "overwrite", dynamic=True)
-            stats.rows_before, stats.rows_after = before_obs.get["n"], after_obs.get["n"]
+            stored = self.read(layer, name, schema).filter(
+                F.col(partition_col).isin(stats.partitions))
+            stats.rows_before = stored.count()
+            stats.rows_after = self._replace(change(stored, staged), layer, name,
+                                             [partition_col], whole=False)
         self._delete(staging)
         return stats
 
     def rewrite(self, layer: str, name: str, change: Callable[[DataFrame], DataFrame],
                 partition_by: Iterable[str] = (), schema=None) -> int:
-        """Rewrite a whole table as ``change(current rows)``.
+        """Rewrite a whole table as ``change(current rows)``, also emptying partitions.
 
-        The new content is staged first, then replaces the table with a plain
-        overwrite, which also removes partitions the change has emptied.
         Returns the new row count.
         """
-        partition_by = list(partition_by)
-        staging = self._staging(layer, name)
-        obs = Observation(f"rw_{uuid.uuid4().hex[:8]}")
-        new = change(self.read(layer, name, schema)).observe(obs, F.count(F.lit(1)).alias("n"))
-        w = new.write.mode("overwrite").option(COMMITTER_OPTION, "2")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(staging)
-        count = obs.get["n"]
-        staged = self.spark.read.schema(new.schema).parquet(staging)
-        self.overwrite(staged, layer, name, partition_by)
-        self._delete(staging)
-        return count
+        return self._replace(change(self.read(layer, name, schema)), layer, name,
+                             list(partition_by), whole=True)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
                            partition_col: str) -> int:
-        """Replace the partitions ``df`` has rows in; ``df`` must not read this table."""
-        obs = Observation(f"rep_{uuid.uuid4().hex[:8]}")
-        df = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        if not self.exists(layer, name):
-            # First write: a plain overwrite, which also leaves the _SUCCESS marker.
-            self.overwrite(df, layer, name, [partition_col])
-        else:
-            self._write_partitioned(df, self.path(layer, name), partition_col, "overwrite",
-                                    dynamic=True)
-        return obs.get["n"]
+        """Replace the partitions ``df`` has rows in."""
+        if self.exists(layer, name):
+            return self._replace(df, layer, name, [partition_col], whole=False)
+        # First write: a plain overwrite, which also leaves the _SUCCESS marker.
+        self.overwrite(df, layer, name, [partition_col])
+        return self.read(layer, name, df.schema).count()
 
     def _write_partitioned(self, df: DataFrame, path: str, partition_col: str, mode: str,
                            dynamic: bool = False, rebalance: bool = True) -> None:

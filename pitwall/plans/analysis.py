@@ -23,9 +23,10 @@ def timed_laps(lap_times: DataFrame) -> DataFrame:
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """Every lap that equals its race's least lap time."""
     laps = timed_laps(lap_times).select("race_id", "driver_id", "lap", "milliseconds", "time")
-    best = F.min("milliseconds").over(Window.partitionBy("race_id"))
-    return laps.withColumn("__best", best).filter(F.col("milliseconds") == F.col("__best")) \
-        .drop("__best")
+    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    least = laps.join(best.withColumnRenamed("race_id", "race"),
+                      F.col("race_id").eqNullSafe(F.col("race")) & (laps["milliseconds"] == best["milliseconds"]))
+    return least.select("race_id", "driver_id", "lap", laps["milliseconds"], "time")
 
 
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:

@@ -159,7 +159,6 @@ class Lakehouse:
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.database_prefix = database_prefix or f"pw_{digest}"
         self.history = tuple(history)
-        self._counts: dict[str, int] = {}
         self._touched_seasons: dict[str, list[int]] = {}
 
     # -- reading ---------------------------------------------------------------
@@ -181,12 +180,6 @@ class Lakehouse:
         return self.table(table).count() if self.exists(table) else 0
 
     # -- ingestion -------------------------------------------------------------
-    def _stored_count(self, table: str) -> int:
-        """Row count of a stored table, kept current from write statistics."""
-        if table not in self._counts:
-            self._counts[table] = self.count(table)
-        return self._counts[table]
-
     def ingest_dataset(self, dataset: str, file_date: str, now: dt.datetime) -> dict:
         spec = BY_NAME[dataset]
         raw = self.deliveries.read(dataset, file_date)
@@ -199,23 +192,18 @@ class Lakehouse:
             out = prepared.select(*[c for c in cols if c not in part], *part)
             if dataset in self.history:
                 self._record_history(dataset, out, file_date)
-            obs = Observation(f"{dataset}_{file_date}")
-            self.store.overwrite(out.observe(obs, F.count(F.lit(1)).alias("n")),
-                                 PROCESSED, dataset, part)
-            self._counts[dataset] = obs.get["n"]
-            rows_out = self._counts[dataset]
+            self.store.overwrite(out, PROCESSED, dataset, part)
+            rows_out = self.count(dataset)
         else:
-            before = self._stored_count(dataset)
             incoming = prepared.withColumn(BUCKET, self.bucket())
             keys = list(spec.keys)
             stats = self.store.merge_partitions(
                 PROCESSED, dataset, BUCKET, incoming,
                 lambda stored, staged: upsert(stored, staged, keys),
                 schema=TABLE_SCHEMAS[dataset])
-            self._counts[dataset] = before + stats.net_change
             rows_out = stats.rows_in
         return {"step": dataset, "rows_in": None, "rows_out": rows_out,
-                "rows_stored": self._counts[dataset]}
+                "rows_stored": self.count(dataset)}
 
     # -- row history ---------------------------------------------------------------
     def _history_markers(self, table: str) -> dict[str, str]:
@@ -285,7 +273,6 @@ class Lakehouse:
                                     self.table("drivers"), self.table("constructors"), now)
         joined = joined.withColumn(BUCKET, self.bucket())
         keys = ["race_id", "driver_name"]
-        before = self._stored_count("race_results")
 
         def change(stored, staged):
             assert_unique_keys(staged, keys, "race_results batch")
@@ -296,13 +283,12 @@ class Lakehouse:
             observe={"seasons": F.collect_set("race_year"),
                      "null_season": F.max(F.col("race_year").isNull().cast("int"))},
             schema=TABLE_SCHEMAS["race_results"])
-        self._counts["race_results"] = before + stats.net_change
         seasons = sorted(stats.observed["seasons"] or [])
         if stats.observed.get("null_season"):
             seasons.append(None)
         self._touched_seasons[file_date] = seasons
         return {"step": "race_results", "rows_in": res_obs.get["n"], "rows_out": stats.rows_in,
-                "rows_stored": self._counts["race_results"]}
+                "rows_stored": self.count("race_results")}
 
     def touched_seasons(self, file_date: str) -> list[int]:
         """Seasons of the race_results rows a delivery wrote."""
@@ -324,17 +310,12 @@ class Lakehouse:
             fresh = build(seasons).select(*cols)
             # A touched season is recomputed whole from race_results, so its rows
             # replace the season's stored rows; other seasons are not rewritten.
-            before = self.store.read(PRESENTATION, table, TABLE_SCHEMAS[table]).filter(
-                in_years).count() if self.exists(table) else 0
-            total = self._stored_count(table) if self.exists(table) else 0
-            written = self.store.replace_partitions(fresh, PRESENTATION, table, "race_year")
-            self._counts[table] = total - before + written
+            self.store.replace_partitions(fresh, PRESENTATION, table, "race_year")
         elif not self.exists(table):
             self.store.overwrite(self.spark.createDataFrame([], TABLE_SCHEMAS[table]),
                                  PRESENTATION, table)
-            self._counts[table] = 0
         return {"step": table, "rows_in": None, "rows_out": None,
-                "rows_stored": self._stored_count(table)}
+                "rows_stored": self.count(table)}
 
     def refresh_driver_standings(self, file_date: str) -> dict:
         return self._refresh_standings(file_date, "driver_standings", marts.driver_standings)
@@ -355,7 +336,6 @@ class Lakehouse:
         insert = {c: F.col(f"s.{c}") for c in batch.columns}
         insert.update({"created_date": ts, "updated_date": F.lit(None).cast("timestamp")})
         columns = list(marts.CALCULATED_COLUMNS) + [BUCKET]
-        before = self._stored_count("calculated_race_results")
 
         def change(stored, staged):
             assert_unique_keys(staged, keys, "scored batch")
@@ -364,17 +344,31 @@ class Lakehouse:
         stats = self.store.merge_partitions(PRESENTATION, "calculated_race_results", BUCKET,
                                             batch, change,
                                             schema=TABLE_SCHEMAS["calculated_race_results"])
-        self._counts["calculated_race_results"] = before + stats.net_change
         return {"step": "calculated_race_results", "rows_in": res_obs.get["n"],
                 "rows_out": stats.rows_in,
-                "rows_stored": self._counts["calculated_race_results"]}
+                "rows_stored": self.count("calculated_race_results")}
 
     # -- delivery runs ------------------------------------------------------------
     def file_dates(self) -> list[str]:
         return sorted(self.deliveries.file_dates())
 
     def completed(self) -> set[str]:
-        return set(list_dirs(self.spark, f"{self.root}/_state/done"))
+        marks = list_dirs(self.spark, f"{self.root}/_state/done")
+        return {d for d in marks if read_text(self.spark, self._mark(d))}
+
+    def _mark(self, file_date: str) -> str:
+        return f"{self.root}/_state/done/{file_date}/_SUCCESS"
+
+    def reset(self) -> None:
+        """Empty every stored table and take back all completion marks, so the next run loads everything."""
+        for file_date in self.completed():
+            write_text(self.spark, self._mark(file_date), "")
+        self._touched_seasons.clear()
+        for name in STORED_TABLES:
+            if self.exists(name):
+                part = [PARTITION_COLUMN[name]] if PARTITION_COLUMN[name] else []
+                nothing = self.spark.createDataFrame([], self.raw_table(name).schema)
+                self.store.overwrite(nothing, LAYER[name], name, part)
 
     def process_delivery(self, file_date: str, now: dt.datetime | None = None,
                          steps: Iterable[str] = STEPS, budget: list | None = None) -> list[dict]:
@@ -426,7 +420,7 @@ class Lakehouse:
                 continue
             log = self.process_delivery(d, steps=tuple(steps), budget=budget)
             self._write_log(d, log)
-            write_text(self.spark, f"{self.root}/_state/done/{d}/_SUCCESS", d)
+            write_text(self.spark, self._mark(d), d)
             ran.append(d)
         if ran or not self._catalog_current():
             self.register_catalog()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -104,6 +104,8 @@ def points_finish_model(results: DataFrame, races: DataFrame, qualifying: DataFr
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01)])
     model = pipe.fit(train)
     model.write().overwrite().save(f"{model_dir}/points_finish_model")
+    # The stored model scores: a fitted one holds on to the session through its training summary.
+    model = PipelineModel.load(f"{model_dir}/points_finish_model")
     scored = model.transform(test).withColumn(
         "probability", vector_to_array(F.col("probability")).getItem(1))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score",
@@ -173,6 +175,8 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame,
                      seed=17)])
     model = pipe.fit(train)
     model.write().overwrite().save(f"{model_dir}/lap_time_model")
+    # The stored model scores: a fitted one holds on to the session through its training summary.
+    model = PipelineModel.load(f"{model_dir}/lap_time_model")
     pred = model.transform(test)
     # Baseline: the circuit's median lap over the training seasons, else the overall median.
     circuit_median = train.groupBy("circuit_id").agg(exact_median("label").alias("base"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.plans import runs
-from pitwall.plans.lakehouse import STORED_TABLES, TABLE_COLUMNS, Lakehouse
+from pitwall.plans.lakehouse import BUCKET, PROCESSED, STORED_TABLES, TABLE_COLUMNS, Lakehouse
 from pitwall.sources.raw import TableDeliveries
 from pitwall.workspace import scratch_folder, shared_lakehouse
 
@@ -59,3 +59,17 @@ def test_reports_have_no_cartesian_products(spark, tables_dir, shared):
         plan = getattr(jobs, name)(spark, tables_dir)._jdf.queryExecution().optimizedPlan()
         text = plan.toString()
         assert "CartesianProduct" not in text and "Join Cross" not in text, name
+
+
+def test_reset_forgets_planted_rows_and_completed_deliveries(spark, tables_dir):
+    lake = Lakehouse(spark, scratch_folder(spark, "test_reset"), TableDeliveries(spark, tables_dir))
+    first = lake.file_dates()[:1]
+    assert lake.run(first, steps=("races", "results")) == first
+    before = lake.count("results")
+    planted = lake.raw_table("results").limit(1).withColumn("result_id", F.lit(-5).cast("long"))
+    lake.store.append(planted, PROCESSED, "results", [BUCKET])
+    assert lake.count("results") == before + 1
+    lake.reset()
+    assert lake.completed() == set() and lake.count("results") == 0
+    assert lake.run(first, steps=("races", "results")) == first
+    assert lake.count("results") == before and lake.table("results").filter("result_id = -5").isEmpty()

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.changes import delete_where, upsert
@@ -45,3 +46,22 @@ def test_emptied_partitions_disappear(spark, tmp_root):
     store.rewrite("t", "z", lambda cur: delete_where(cur, F.col("b") == 2), ["b"])
     assert sorted(d for d in os.listdir(store.path("t", "z")) if "=" in d) == ["b=0", "b=1"]
     assert store.read("t", "z").count() == 6
+
+
+def test_a_stop_between_deleting_and_replacing_loses_nothing(spark, tmp_root, monkeypatch):
+    store = TableStore(spark, tmp_root)
+    old = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (9, "c", 1)], "k int, v string, b int")
+    store.overwrite(old, "t", "x", ["b"])
+
+    def stop(self, pending):
+        emptied = old.filter("b = 1")
+        emptied.write.mode("overwrite").partitionBy("b").parquet(self.path("t", "x"))  # partition 0 is gone
+        raise KeyboardInterrupt
+
+    change = spark.createDataFrame([(2, "B", 0), (3, "d", 0)], old.schema)
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "_swap_in", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.merge_partitions("t", "x", "b", change, lambda s, i: upsert(s, i, ["k"]), schema=old.schema)
+    found = TableStore(spark, tmp_root).read("t", "x", old.schema).collect()
+    assert sorted(map(tuple, found)) == [(1, "a", 0), (2, "B", 0), (3, "d", 0), (9, "c", 1)]
