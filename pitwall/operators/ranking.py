@@ -67,3 +67,27 @@ def rank_within(df: DataFrame, group: list[str], key: str, name: str,
     ranked = local.join(offsets, cond).select(
         local["*"], (offsets["__offset"] + local["__local_rank"]).cast("int").alias(name))
     return ranked.drop("__pid", "__local_rank")
+
+
+def running_sum_within(df: DataFrame, group: list[str], order: list[str], value: str,
+                       name: str, partitions: int | None = None) -> DataFrame:
+    """SUM(value) OVER (PARTITION BY group ORDER BY order), safe for very large groups.
+
+    ``order`` must tell a group's rows apart.  A group is cut into ranges of
+    its order; each task adds up its own range and then the totals of the
+    group's earlier ranges.  As in SQL, the sum is NULL until the first value.
+    """
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    keys = [F.col(c).asc_nulls_first() for c in [*group, *order]]
+    parted = (df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    here = Window.partitionBy("__pid", *group).orderBy(*keys[len(group):]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = parted.withColumn("__local", F.sum(value).over(here))
+    # At most (partitions + groups) rows, as every group is one run of partitions.
+    totals = parted.groupBy("__pid", *group).agg(F.sum(value).alias("__total"))
+    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__offset", F.sum("__total").over(before))
+    cond = [local["__pid"] == offsets["__pid"]] + [local[g].eqNullSafe(offsets[g]) for g in group]
+    summed = F.coalesce(local["__local"] + offsets["__offset"], local["__local"], offsets["__offset"])
+    return local.join(offsets, cond).select(*[local[c] for c in df.columns], summed.alias(name))

@@ -60,6 +60,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and change time of every file at or below ``path``."""
+    fs, p = _jfs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _jfs(spark, path)
     out = fs.create(p, True)

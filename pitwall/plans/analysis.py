@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.racing import duration_ms, exact_median, lap_time_ms
 from pitwall.operators.graph import finish_order_pagerank, group_components
-from pitwall.operators.ranking import rank_within
+from pitwall.operators.ranking import rank_within, running_sum_within
 
 
 def timed_laps(lap_times: DataFrame) -> DataFrame:
@@ -137,9 +137,8 @@ def points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
                 .join(races.select("race_id", "race_year", "round"), "race_id")
                 .groupBy("race_year", "round", "race_id", "driver_id")
                 .agg(F.sum("points").cast("double").alias("race_points")))
-    w = (Window.partitionBy("race_year", "driver_id").orderBy("round", "race_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_race.withColumn("cumulative_points", F.sum("race_points").over(w))
+    return running_sum_within(per_race, ["race_year", "driver_id"], ["round", "race_id"],
+                              "race_points", "cumulative_points")
 
 
 def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -279,9 +278,8 @@ def season_team_points_matrix(races: DataFrame, constructors: DataFrame,
            .groupBy(F.col("race_year").alias("p_year"),
                     F.col("constructor_id").alias("p_team"))
            .agg(F.sum("points").cast("double").alias("points")))
-    # A season with no year is still a row of the grid, but, as in SQL, no
-    # result's NULL year equals it, so its points are 0.
-    cond = (grid["race_year"] == pts["p_year"]) & (grid["constructors_id"] == pts["p_team"])
+    # Races without a year form one more season.
+    cond = grid["race_year"].eqNullSafe(pts["p_year"]) & (grid["constructors_id"] == pts["p_team"])
     return grid.join(pts, cond, "left").select(
         "race_year", "constructors_id", F.coalesce("points", F.lit(0.0)).alias("points"))
 

@@ -41,6 +41,20 @@ def reject_null_ids(raw_results: DataFrame) -> DataFrame:
                                           reason.alias("reason"))
 
 
+def one_result_per_car(raw_results: DataFrame) -> DataFrame:
+    """Renamed results that name their race and driver, the lowest result id of each car."""
+    known = raw_results.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
+    return one_row_per_key(rename(known, BY_NAME["results"]), ["race_id", "driver_id"], ["result_id"])
+
+
+def lost_result_ids(raw_results: DataFrame, file_date: str) -> DataFrame:
+    """One delivery's results that lose their result id to a driver of the same race with a lower id."""
+    cars = one_result_per_car(raw_results)
+    keeper = cars.groupBy("result_id", "race_id").agg(F.min("driver_id").alias("__keeper"))
+    return (cars.join(keeper, ["result_id", "race_id"]).filter(F.col("driver_id") > F.col("__keeper"))
+            .select(*cars.columns, F.lit(file_date).alias("file_date")))
+
+
 def one_row_per_key(df: DataFrame, keys: list[str], order_first: list[str] = ()) -> DataFrame:
     """Keep one row per key, deterministically.
 
@@ -70,12 +84,9 @@ def prepare(dataset: str, raw: DataFrame, file_date: str, data_source: str,
         df = df.withColumn("name", full_name(F.col("name.forename"), F.col("name.surname")))
         df = rename(df, spec)
     elif dataset == "results":
-        df = df.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
-        df = rename(df, spec)
-        df = one_row_per_key(df, ["race_id", "driver_id"], ["result_id"])
         # Two cars of one race can arrive under one result id; the merge key
         # must be unique, so the lower driver id keeps it.
-        df = one_row_per_key(df, ["result_id", "race_id"], ["driver_id"])
+        df = one_row_per_key(one_result_per_car(df), ["result_id", "race_id"], ["driver_id"])
     else:
         df = rename(df, spec)
         if spec.mode == "upsert":

@@ -5,12 +5,14 @@ One :class:`Lakehouse` owns a root folder:
 ``processed/<table>``      the eight ingested datasets
 ``presentation/<table>``   race_results, both standings, calculated_race_results
 ``quarantine/results``     raw result rows the results load rejected
+``conflicts/results``      results that lost a result id to another driver of their race
 ``_state/log``             one row per delivery and step (counts, status)
 ``_state/done/<date>``     marker written when a delivery has fully completed
 
 Facts and the race-keyed presentation tables are laid out by ``race_bucket``
 (``race_id div bucket_width``), so an incremental delivery rewrites only the
 few buckets its races fall in, and the partition is determined by the merge key.
+The width is chosen from the race calendar when the lakehouse is first loaded.
 Standings are laid out by season, the unit they are recomputed in.
 """
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import time
 from collections.abc import Iterable
 
@@ -35,6 +38,9 @@ from pitwall.sources.datasets import BY_NAME, DATASETS
 PROCESSED = "processed"
 PRESENTATION = "presentation"
 BUCKET = "race_bucket"
+# Narrowest bucket, and about how many buckets a large calendar is split into.
+MIN_BUCKET_WIDTH = 256
+MAX_BUCKETS = 2000
 
 # Column types of every stored table, in stored order.
 TABLE_SCHEMAS: dict[str, str] = {
@@ -147,21 +153,36 @@ def utc_now() -> dt.datetime:
 
 class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, deliveries,
-                 data_source: str = "archive_feed", bucket_width: int = 256,
+                 data_source: str = "archive_feed", bucket_width: int | None = None,
                  database_prefix: str | None = None,
                  history: tuple[str, ...] = ("drivers",)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.deliveries = deliveries
         self.data_source = data_source
-        self.bucket_width = int(bucket_width)
+        self._bucket_width = bucket_width
         self.store = TableStore(spark, self.root)
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.database_prefix = database_prefix or f"pw_{digest}"
         self.history = tuple(history)
-        self._touched_seasons: dict[str, list[int]] = {}
+        # Buckets that each delivery's results went to, for the steps after their load.
+        self._result_buckets: dict[str, list[int]] = {}
 
     # -- reading ---------------------------------------------------------------
+    @property
+    def bucket_width(self) -> int:
+        """Race ids per bucket: as stored with the tables, else derived from the calendar."""
+        if self._bucket_width is None:
+            path = f"{self.root}/_state/bucket_width"
+            stored = read_text(self.spark, path)
+            if stored is None:
+                ids = self.deliveries.read("races").agg(F.min("raceId"), F.max("raceId")).collect()[0]
+                span = 0 if ids[0] is None else ids[1] - ids[0]
+                stored = str(max(MIN_BUCKET_WIDTH, span // MAX_BUCKETS + 1))
+                write_text(self.spark, path, stored)
+            self._bucket_width = int(stored)
+        return self._bucket_width
+
     def bucket(self, col: str = "race_id"):
         return F.floor(F.col(col) / F.lit(self.bucket_width)).cast("long")
 
@@ -202,6 +223,8 @@ class Lakehouse:
                 lambda stored, staged: upsert(stored, staged, keys),
                 schema=TABLE_SCHEMAS[dataset])
             rows_out = stats.rows_in
+            if dataset == "results":
+                self._result_buckets[file_date] = stats.partitions
         return {"step": dataset, "rows_in": None, "rows_out": rows_out,
                 "rows_stored": self.count(dataset)}
 
@@ -250,10 +273,10 @@ class Lakehouse:
         return df.filter(F.col("_version").isin(committed)).select(*data, *history.META)
 
     def _quarantine_results(self, raw: DataFrame, file_date: str) -> None:
-        rejected = ingest.reject_null_ids(raw)
-        path = self.store.path("quarantine", "results")
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_date").parquet(path))
+        for layer, rows in (("quarantine", ingest.reject_null_ids(raw)),
+                            ("conflicts", ingest.lost_result_ids(raw, file_date))):
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("file_date").parquet(self.store.path(layer, "results")))
 
     def quarantine(self) -> DataFrame:
         schema = "resultId BIGINT, raceId BIGINT, driverId BIGINT, reason STRING, file_date STRING"
@@ -262,13 +285,25 @@ class Lakehouse:
         return (self.store.read("quarantine", "results", schema)
                 .select("resultId", "raceId", "driverId", "file_date", "reason"))
 
+    def conflicts(self) -> DataFrame:
+        """Results kept out of the results table because another driver holds their result id."""
+        types = dict(f.split(" ", 1) for f in TABLE_SCHEMAS["results"].split(", "))
+        cols = [c for c in TABLE_COLUMNS["results"] if c not in ingest.LINEAGE] + ["file_date"]
+        schema = ", ".join(f"{c} {types[c]}" for c in cols)
+        if not path_exists(self.spark, self.store.path("conflicts", "results")):
+            return self.spark.createDataFrame([], schema)
+        return self.store.read("conflicts", "results", schema).select(*cols)
+
     # -- presentation ----------------------------------------------------------
     def delivery_results(self, file_date: str) -> DataFrame:
-        return self.table("results").filter(F.col("file_date") == F.lit(file_date))
+        """Stored results of one delivery, read from the buckets it went to where these are known."""
+        rows = self.raw_table("results").filter(F.col("file_date") == F.lit(file_date))
+        if file_date in self._result_buckets:
+            rows = rows.filter(F.col(BUCKET).isin(self._result_buckets[file_date]))
+        return rows.select(*TABLE_COLUMNS["results"])
 
     def refresh_race_results(self, file_date: str, now: dt.datetime) -> dict:
-        res_obs = Observation(f"rr_in_{file_date}")
-        res = self.delivery_results(file_date).observe(res_obs, F.count(F.lit(1)).alias("n"))
+        res = self.delivery_results(file_date)
         joined = marts.race_results(res, self.table("races"), self.table("circuits"),
                                     self.table("drivers"), self.table("constructors"), now)
         joined = joined.withColumn(BUCKET, self.bucket())
@@ -276,38 +311,43 @@ class Lakehouse:
 
         def change(stored, staged):
             assert_unique_keys(staged, keys, "race_results batch")
+            if stored is not None:
+                # Rows without a driver name match no key: a rerun replaces the delivery's own.
+                own = F.col("driver_name").isNull() & (F.col("file_date") == F.lit(file_date))
+                stored = stored.filter(~F.coalesce(own, F.lit(False)))
             return upsert(stored, staged, keys)
 
         stats = self.store.merge_partitions(
             PRESENTATION, "race_results", BUCKET, joined, change,
-            observe={"seasons": F.collect_set("race_year"),
-                     "null_season": F.max(F.col("race_year").isNull().cast("int"))},
+            observe={"seasons": F.collect_set(F.struct("race_year", BUCKET))},
             schema=TABLE_SCHEMAS["race_results"])
-        seasons = sorted(stats.observed["seasons"] or [])
-        if stats.observed.get("null_season"):
-            seasons.append(None)
-        self._touched_seasons[file_date] = seasons
-        return {"step": "race_results", "rows_in": res_obs.get["n"], "rows_out": stats.rows_in,
+        write_text(self.spark, f"{self.root}/_state/seasons/{file_date}/buckets",
+                   json.dumps([list(pair) for pair in stats.observed["seasons"] or []]))
+        return {"step": "race_results", "rows_in": res.count(), "rows_out": stats.rows_in,
                 "rows_stored": self.count("race_results")}
 
+    def _season_buckets(self, file_date: str) -> list[tuple]:
+        """(season, bucket) pairs of the race_results rows that a delivery wrote."""
+        text = read_text(self.spark, f"{self.root}/_state/seasons/{file_date}/buckets")
+        return [tuple(pair) for pair in json.loads(text or "[]")]
+
     def touched_seasons(self, file_date: str) -> list[int]:
-        """Seasons of the race_results rows a delivery wrote."""
-        if file_date in self._touched_seasons:
-            return self._touched_seasons[file_date]
-        if not self.exists("race_results"):
-            return []
-        rows = (self.table("race_results").filter(F.col("file_date") == F.lit(file_date))
-                .select("race_year").distinct().collect())
-        years = sorted(r[0] for r in rows if r[0] is not None)
-        return years + [None] if any(r[0] is None for r in rows) else years
+        """Seasons of the race_results rows a delivery wrote; None stands for no season."""
+        years = {year for year, _ in self._season_buckets(file_date)}
+        return sorted(years - {None}) + [None] * (None in years)
+
+    def season_results(self, years: list) -> DataFrame:
+        """Stored race_results of some seasons, read from the buckets that hold them."""
+        loads = list_dirs(self.spark, f"{self.root}/_state/seasons")
+        buckets = {b for d in loads for year, b in self._season_buckets(d) if year in years}
+        rows = self.raw_table("race_results").filter(F.col(BUCKET).isin(sorted(buckets)))
+        return rows.filter(season_filter(years)).select(*TABLE_COLUMNS["race_results"])
 
     def _refresh_standings(self, file_date: str, table: str, build) -> dict:
         years = self.touched_seasons(file_date)
         if years:
-            in_years = season_filter(years)
-            seasons = self.table("race_results").filter(in_years)
             cols = [c for c in TABLE_COLUMNS[table] if c != "race_year"] + ["race_year"]
-            fresh = build(seasons).select(*cols)
+            fresh = build(self.season_results(years)).select(*cols)
             # A touched season is recomputed whole from race_results, so its rows
             # replace the season's stored rows; other seasons are not rewritten.
             self.store.replace_partitions(fresh, PRESENTATION, table, "race_year")
@@ -325,8 +365,7 @@ class Lakehouse:
                                        marts.constructor_standings)
 
     def refresh_calculated_race_results(self, file_date: str, now: dt.datetime) -> dict:
-        res_obs = Observation(f"crr_in_{file_date}")
-        res = self.delivery_results(file_date).observe(res_obs, F.count(F.lit(1)).alias("n"))
+        res = self.delivery_results(file_date)
         batch = marts.scored_finishes(res, self.table("drivers"), self.table("constructors"),
                                       self.table("races")).withColumn(BUCKET, self.bucket())
         keys = ["driver_id", "race_id"]
@@ -344,10 +383,16 @@ class Lakehouse:
         stats = self.store.merge_partitions(PRESENTATION, "calculated_race_results", BUCKET,
                                             batch, change,
                                             schema=TABLE_SCHEMAS["calculated_race_results"])
-        return {"step": "calculated_race_results", "rows_in": res_obs.get["n"],
+        return {"step": "calculated_race_results", "rows_in": res.count(),
                 "rows_out": stats.rows_in,
                 "rows_stored": self.count("calculated_race_results")}
 
+    def copy_state(self, other: Lakehouse) -> None:
+        """Take over which buckets hold which seasons from a lakehouse with the same rows."""
+        for d in list_dirs(self.spark, f"{other.root}/_state/seasons"):
+            write_text(self.spark, f"{self.root}/_state/seasons/{d}/buckets",
+                       read_text(self.spark, f"{other.root}/_state/seasons/{d}/buckets"))
+
     # -- delivery runs ------------------------------------------------------------
     def file_dates(self) -> list[str]:
         return sorted(self.deliveries.file_dates())
@@ -363,7 +408,8 @@ class Lakehouse:
         """Empty every stored table and take back all completion marks, so the next run loads everything."""
         for file_date in self.completed():
             write_text(self.spark, self._mark(file_date), "")
-        self._touched_seasons.clear()
+        for file_date in list_dirs(self.spark, f"{self.root}/_state/seasons"):
+            write_text(self.spark, f"{self.root}/_state/seasons/{file_date}/buckets", "[]")
         for name in STORED_TABLES:
             if self.exists(name):
                 part = [PARTITION_COLUMN[name]] if PARTITION_COLUMN[name] else []

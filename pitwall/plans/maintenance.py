@@ -68,30 +68,38 @@ def _working_copy(lake: Lakehouse, table: str, work: TableStore) -> None:
                    "work", table, part)
 
 
-def _change_table(work: TableStore, table: str, keys: list[str], log: ChangeLog,
+def _change_table(work: TableStore, table: str, log: ChangeLog, where: Column,
                   change, operation: str) -> None:
-    """Log and apply a whole-table change to the working copy of ``table``."""
+    """Log and apply a change of the rows that ``where`` names to the working copy of ``table``."""
     cols = TABLE_COLUMNS[table]
     part = [PARTITION_COLUMN[table]] if PARTITION_COLUMN[table] else []
     current = work.read("work", table, TABLE_SCHEMAS[table])
-    log.record(current.select(*cols), change(current).select(*cols), operation)
+    named = current.filter(where)
+    log.record(named.select(*cols), change(named).select(*cols), operation)
     work.rewrite("work", table, lambda cur: change(cur).select(
         *[c for c in cur.columns if c not in part], *part), part, TABLE_SCHEMAS[table])
 
 
+def _results_log(lake: Lakehouse, work: TableStore) -> ChangeLog:
+    """A change log of results whose version 0 holds every current row."""
+    log = ChangeLog(work, "results", RESULT_KEYS)
+    log.write_snapshot(lake.table("results"), "SNAPSHOT", utc_now())
+    return log
+
+
 def rescore_top_ten(lake: Lakehouse, work: TableStore) -> tuple[DataFrame, DataFrame]:
     """Set points = 11 - position on every top-ten finish of a copy of results.
 
     Returns the updated table and its change log.
     """
     _working_copy(lake, "results", work)
-    log = ChangeLog(work, "results", RESULT_KEYS)
+    log = _results_log(lake, work)
+    top_ten = F.col("position") <= 10
 
     def change(df: DataFrame) -> DataFrame:
-        return ch.update_where(df, F.col("position") <= 10,
-                               {"points": place_score("position").cast("float")})
+        return ch.update_where(df, top_ten, {"points": place_score("position").cast("float")})
 
-    _change_table(work, "results", RESULT_KEYS, log, change, "UPDATE")
+    _change_table(work, "results", log, top_ten, change, "UPDATE")
     return work.read("work", "results", TABLE_SCHEMAS["results"]), log.read()
 
 
@@ -102,9 +110,9 @@ def delete_unscored_results(lake: Lakehouse, work: TableStore) -> tuple[DataFram
     and race buckets left empty disappear with the rewrite.
     """
     _working_copy(lake, "results", work)
-    log = ChangeLog(work, "results", RESULT_KEYS)
+    log = _results_log(lake, work)
     for cond in (F.col("position") > 10, F.col("points") == 0):
-        _change_table(work, "results", RESULT_KEYS, log,
+        _change_table(work, "results", log, cond,
                       lambda df, c=cond: ch.delete_where(df, c), "DELETE")
     return work.read("work", "results", TABLE_SCHEMAS["results"]), log.read()
 

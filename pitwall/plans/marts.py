@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.racing import instant, place_score
+from pitwall.operators.ranking import rank_within
 
 RACE_RESULTS_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -53,14 +54,13 @@ def standings(race_results: DataFrame, group: list[str], points_name: str, wins_
               ) -> DataFrame:
     """Season totals and rank: points descending, then wins descending.
 
-    Ties share a rank and leave a gap.  The window is partitioned by season, so
-    each season is ranked in its own task after a partial/final aggregate.
+    Ties share a rank and leave a gap.  A season can span several tasks.
     """
     agg = (race_results.groupBy("race_year", *group)
            .agg(F.sum("points").cast("double").alias(points_name),
                 F.count_if(F.col("position") == 1).alias(wins_name)))
-    w = Window.partitionBy("race_year").orderBy(F.desc(points_name), F.desc(wins_name))
-    return agg.withColumn("rank", F.rank().over(w).cast("int"))
+    merit = agg.withColumn("__merit", F.struct(points_name, wins_name))
+    return rank_within(merit, ["race_year"], "__merit", "rank").drop("__merit")
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:

@@ -1,26 +1,27 @@
 """Where jobs keep their stored tables: the cluster's shared checkpoint folder.
 
 The root comes from the session (``spark.checkpoint.dir``), which on a cluster
-names a shared, durable folder.  Only when the session sets none (a local test
-run) does this module create a temporary folder and register it as the
-checkpoint folder, so later calls in the same session find it.
+names a shared, durable folder.  A session that sets none gets a folder of its
+own under its warehouse, registered as the checkpoint folder, so later calls in
+the same session find it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+from pitwall.operators.storage import list_files
 from pitwall.plans.lakehouse import Lakehouse
+from pitwall.sources.datasets import DATASETS
 from pitwall.sources.raw import TableDeliveries
 
 _LOCK = threading.Lock()
 # Bump when the stored layout changes, so old shared copies are not reused.
-LAYOUT_VERSION = "v5"
+LAYOUT_VERSION = "v6"
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -31,12 +32,16 @@ def workspace_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-"))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/_pitwall/{sc.applicationId}")
     return sc.getCheckpointDir().rstrip("/")
 
 
-def _tag(sf_dir: str) -> str:
-    return hashlib.sha1(sf_dir.rstrip("/").encode()).hexdigest()[:12]
+def _tag(deliveries: TableDeliveries) -> str:
+    """Names the input by its files, sizes and change times, so changed tables are loaded anew."""
+    files = [f for d in DATASETS
+             for f in list_files(deliveries.spark, deliveries.table_path(d.name))]
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:16]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,8 +56,9 @@ def shared_lakehouse(spark: SparkSession, sf_dir: str) -> Lakehouse:
     are, this only reads the completion markers.  Readers share it, so jobs
     that change stored rows work on their own copies.
     """
-    root = f"{workspace_root(spark)}/pitwall/{LAYOUT_VERSION}/{_tag(sf_dir)}/lakehouse"
-    lake = Lakehouse(spark, root, TableDeliveries(spark, sf_dir))
+    deliveries = TableDeliveries(spark, sf_dir)
+    root = f"{workspace_root(spark)}/pitwall/{LAYOUT_VERSION}/{_tag(deliveries)}/lakehouse"
+    lake = Lakehouse(spark, root, deliveries)
     with _LOCK:
         lake.run()
     return lake

@@ -33,10 +33,7 @@ def test_replay_changes_no_stored_row(spark, shared):
     out = {r.table_name: r for r in runs.replay_latest(
         spark, shared, scratch_folder(spark, "test_replay")).collect()}
     assert set(out) == set(STORED_TABLES)
-    null_names = shared.table("race_results").filter(F.col("driver_name").isNull()).count()
     for name, r in out.items():
-        if name == "race_results" and null_names:
-            continue
         assert r.rows_before == r.rows_after and r.changed_rows == 0, name
 
 
