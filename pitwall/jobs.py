@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import history
 from pitwall.operators.storage import TableStore
-from pitwall.plans import analysis, audits, maintenance, models, reports, runs
-from pitwall.plans.lakehouse import Lakehouse, utc_now
+from pitwall.plans import analysis, audits, maintenance, models, publishing, reports, runs
+from pitwall.plans.lakehouse import PRESENTATION, Lakehouse, utc_now
 from pitwall.sources.datasets import DIMENSIONS
 from pitwall.sources.raw import TableDeliveries, register_raw_tables
 from pitwall.workspace import fresh_lakehouse, scratch_folder, shared_lakehouse
@@ -118,6 +118,10 @@ def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.circuit_lap_records(*_t(spark, tables_dir, "lap_times", "races"))
 
 
+def race_gap_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.race_gap_chart(*_t(spark, tables_dir, "lap_times"))
+
+
 def driver_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.driver_race_pace(*_t(spark, tables_dir, "lap_times"))
 
@@ -279,6 +283,27 @@ def quarantine_bad_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lake(spark, tables_dir).quarantine()
 
 
+def result_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results kept out of the results table because another driver holds their result id."""
+    return _lake(spark, tables_dir).conflicts()
+
+
+def race_entry_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry list of every race, from the latest delivery's calendar, drivers and teams."""
+    lake = _lake(spark, tables_dir)
+    latest = max(lake.file_dates())
+    return publishing.race_entry_list(lake.table("results"), *[
+        lake.deliveries.read(name, latest) for name in ("races", "drivers", "constructors")])
+
+
+def publish_season_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race results of every season, published as a typed table in a new folder."""
+    lake = _lake(spark, tables_dir)
+    path = scratch_folder(spark, "season_results")
+    table = f"{lake.database(PRESENTATION)}.season_results_{path[-32:]}"
+    return publishing.publish_season_results(lake, table, path)[0]
+
+
 def raw_table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the raw datasets as external tables and count rows per delivery."""
     deliveries = TableDeliveries(spark, tables_dir)

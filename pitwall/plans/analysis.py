@@ -52,6 +52,25 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
             .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds"))
 
 
+def race_gap_chart(lap_times: DataFrame) -> DataFrame:
+    """Every car's elapsed time after each lap, its gap to the leader and to the car ahead.
+
+    The elapsed time is NULL from the first lap that is missing or untimed; such
+    cars play no part in other cars' gaps.
+    """
+    so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = F.count("milliseconds").over(so_far) == F.col("lap")
+    laps = lap_times.filter(F.col("lap") >= 1).select(
+        "race_id", "driver_id", "lap",
+        F.when(known, F.sum("milliseconds").over(so_far)).alias("elapsed_ms"))
+    lap = Window.partitionBy("race_id", "lap")
+    ahead = F.lag("elapsed_ms").over(lap.orderBy(F.asc_nulls_last("elapsed_ms"), "driver_id"))
+    return laps.select("race_id", "driver_id", "lap", "elapsed_ms",
+                       (F.col("elapsed_ms") - F.min("elapsed_ms").over(lap)).alias("leader_gap_ms"),
+                       (F.col("elapsed_ms") - ahead).alias("ahead_gap_ms"))
+
+
 def driver_race_pace(lap_times: DataFrame) -> DataFrame:
     """Per car: timed laps, best, mean and exact median lap time."""
     return (timed_laps(lap_times).groupBy("race_id", "driver_id")

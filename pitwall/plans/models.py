@@ -17,7 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +88,12 @@ def finish_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
 FINISH_FEATURES = ["grid_slot", "q_pos", "drv_top_rate", "team_top_rate"]
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Store rows that a model reads several times, so that they are computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def points_finish_model(results: DataFrame, races: DataFrame, qualifying: DataFrame,
                         model_dir: str, last_train_year: int = 2023) -> tuple[DataFrame, dict]:
     """Train on seasons up to ``last_train_year``; score later results.
@@ -95,7 +101,7 @@ def points_finish_model(results: DataFrame, races: DataFrame, qualifying: DataFr
     Returns per-result probabilities and the ROC areas of the model and of the
     grid baseline (-grid, pit-lane starts last) on the scored seasons.
     """
-    data = finish_features(results, races, qualifying).cache()
+    data = written(finish_features(results, races, qualifying), f"{model_dir}/finish_features")
     train = data.filter(F.col("race_year") <= last_train_year)
     test = data.filter(F.col("race_year") > last_train_year)
     pipe = Pipeline(stages=[
@@ -120,7 +126,6 @@ def points_finish_model(results: DataFrame, races: DataFrame, qualifying: DataFr
     metrics = {"auc": auc, "baseline_auc": base}
     write_text(results.sparkSession, f"{model_dir}/points_finish_model_metrics.json",
                json.dumps(metrics))
-    data.unpersist()
     return scored.select("result_id", "race_id", "probability"), metrics
 
 
@@ -166,13 +171,14 @@ LAP_FEATURES = ["lap_no", "prev_ms", "prev2_ms", "prior_mean", "prior_min", "cir
 def lap_time_model(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame,
                    model_dir: str, last_train_year: int = 2023) -> tuple[DataFrame, dict]:
     """Forecast lap times of later seasons; report RMSE beside the circuit-median baseline."""
-    data = lap_features(lap_times, races, pit_stops).cache()
+    data = written(lap_features(lap_times, races, pit_stops), f"{model_dir}/lap_features")
     train = data.filter(F.col("race_year") <= last_train_year)
     test = data.filter(F.col("race_year") > last_train_year)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=LAP_FEATURES, outputCol="features"),
-        GBTRegressor(labelCol="label", featuresCol="features", maxDepth=5, maxIter=30,
-                     seed=17)])
+        # The normal equations need one pass over the laps.
+        LinearRegression(labelCol="label", featuresCol="features", solver="normal",
+                         regParam=0.001)])
     model = pipe.fit(train)
     model.write().overwrite().save(f"{model_dir}/lap_time_model")
     # The stored model scores: a fitted one holds on to the session through its training summary.
@@ -189,7 +195,6 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame,
                "baseline_rmse": rmse.setPredictionCol("base").evaluate(baseline)}
     write_text(lap_times.sparkSession, f"{model_dir}/lap_time_model_metrics.json",
                json.dumps(metrics))
-    data.unpersist()
     return pred.select("race_id", "driver_id", "lap",
                        F.col("prediction").alias("predicted_ms")), metrics
 

@@ -10,10 +10,10 @@ rows are taken after aggregation and computed range-partitioned
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.ranking import global_rank
+from pitwall.operators.ranking import global_rank, rank_within
 
 # Periods the dominance reports cover: (label, first season, last season).
 PERIODS = (("all", None, None), ("2001-2010", 2001, 2010), ("2011-2020", 2011, 2020))
@@ -62,12 +62,15 @@ def seasons(scored: DataFrame, entity: str, rank_name: str) -> DataFrame:
 def trend(scored: DataFrame, entity: str, min_finishes: int, top: int) -> DataFrame:
     """Season-by-season measures of the entities ranked ``top`` or better all-time.
 
-    The leaders come from a rank filter (ties at the boundary are kept), and
-    the seasons are restricted to them with a semi join; a NULL name never
-    matches.
+    The leaders' averages reach the ``top``-th highest one (ties there are
+    kept), and the seasons are restricted to them with a semi join; a NULL name
+    never matches.
     """
-    leaders = (ranked(scored, entity, min_finishes, "__rank")
-               .filter(F.col("__rank") <= top).select(entity))
+    career = (scored.groupBy(entity).agg(*_measures())
+              .filter(F.col("total_races") >= min_finishes))
+    last = (career.orderBy(F.desc("avg_points")).limit(top)
+            .agg(F.min("avg_points")).collect()[0][0])
+    leaders = career.filter(F.col("avg_points") >= F.lit(last).cast("double")).select(entity)
     yearly = scored.groupBy("race_year", entity).agg(*_measures())
     return yearly.join(leaders, entity, "left_semi").select(
         "race_year", entity, "total_races", "total_points", "avg_points")
@@ -78,8 +81,7 @@ def driver_season_points(race_results: DataFrame) -> DataFrame:
     agg = (race_results.groupBy("race_year", "driver_name")
            .agg(F.sum("points").cast("double").alias("total_points"),
                 F.count_distinct("race_id").alias("number_of_races")))
-    w = Window.partitionBy("race_year").orderBy(F.desc("total_points"))
-    return agg.withColumn("rank", F.rank().over(w).cast("int"))
+    return rank_within(agg, ["race_year"], "total_points", "rank")
 
 
 def compare_seasons(driver_standings: DataFrame, season_a: int, season_b: int) -> DataFrame:

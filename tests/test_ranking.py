@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.ranking import global_rank, rank_within
+from pitwall.operators.ranking import global_rank, rank_within, running_sum_within
 
 
 def test_global_rank_matches_sql_rank(spark):
@@ -26,3 +26,13 @@ def test_rank_within_a_hot_group(spark):
     ref = df.withColumn("r2", F.rank().over(
         Window.partitionBy("g").orderBy(F.col("d").desc_nulls_last())))
     assert ours.join(ref.select("id", "r2"), "id").filter("r <> r2").count() == 0
+
+
+def test_running_sum_within_a_hot_group(spark):
+    rnd = random.Random(5)
+    data = [(i, "hot" if i % 4 else rnd.choice(["a", None]), rnd.choice([None, 0.5, 2.0, -1.0]))
+            for i in range(2000)]
+    df = spark.createDataFrame(data, "id long, g string, v double")
+    ours = running_sum_within(df, ["g"], ["id"], "v", "s", partitions=7)
+    ref = df.withColumn("s", F.sum("v").over(Window.partitionBy("g").orderBy("id")))
+    assert ours.exceptAll(ref).isEmpty() and ours.count() == 2000
