@@ -30,8 +30,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the least id of every group of near copies. Rows without an id go."""
-    first = similar_documents(docs).filter("doc_id = component_id").select("doc_id")
+    """Keep the document with the least id of every group of near copies. Rows without an id go.
+
+    Near copies share at least 80 % of their five-word shingles, directly or through others.
+    """
+    first = similar_documents(docs, n=5, percent=80).filter("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
