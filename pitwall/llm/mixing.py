@@ -82,6 +82,11 @@ def _totals(documents: DataFrame, descent: _Descent, classes: int) -> tuple[np.n
     return sums[0], sums[1], sums[2:]
 
 
+def _settled(distances: list[float], steps: int) -> bool:
+    """Whether the second half of at least ``steps`` steps brought the least distance down by less than a thousandth."""
+    return len(distances) >= max(steps, 2) and min(distances) > 0.999 * min(distances[: len(distances) // 2])
+
+
 def mix_to_targets(
     docs: DataFrame,
     model: SubwordModel,
@@ -102,8 +107,10 @@ def mix_to_targets(
     of the mix per token of ``docs``. ``copies`` is the rate rounded up or down
     at random (fixed by ``key`` and ``seed``) so that it equals the rate on
     average; 0 leaves the document out. Descent ends when every domain is within
-    ``tolerance`` of the corpus, or after ``steps`` steps: targets of domains
-    without documents can't be met, and the nearest mix is returned.
+    ``tolerance`` of the corpus. Rare domains take many steps to get there;
+    targets of domains without documents can't be met, and the nearest mix is
+    returned: from ``steps`` steps on, descent also ends when the distance to the
+    targets has hardly fallen since half as many steps.
     """
     columns = [c for c in docs.columns if c not in ("tokens", "domains", "rate", "copies")]
     scored = with_domains(docs.select(columns), model, text)
@@ -115,9 +122,11 @@ def mix_to_targets(
     _, ahead, spread = _totals(documents, descent, len(classes))
     total = max(ahead.sum(), 1.0)
     descent.step = 1 / max(np.linalg.eigvalsh(spread / total)[-1], 1e-9)
-    for _ in range(steps):
+    distances: list[float] = []
+    while not _settled(distances, steps):
         descent.errors.append(ahead / total - goal)
         now, ahead, _ = _totals(documents, descent, len(classes))
+        distances.append(float(np.linalg.norm(now / total - goal)))
         if np.abs(now / total - goal).max() <= tolerance:
             break
 

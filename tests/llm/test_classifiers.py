@@ -60,6 +60,18 @@ def test_mixing_meets_targets(docs):
     assert mix_to_targets(docs.limit(0), fit_domain_model(usual, list(shares)), shares).collect() == []
 
 
+def test_mixing_goes_on_until_a_rare_domain_meets_its_target(spark, docs):
+    """Made-up corpus in which one text of six words is all that a domain has among 20,000 words."""
+    rnd = random.Random(7)
+    rows = [(i, _text(rnd, "aa" if i % 2 else "bb", 500)) for i in range(40)] + [(40, _text(rnd, "cc", 6))]
+    shares = {"aa": 0.4, "bb": 0.4, "cc": 0.2}
+    model = fit_domain_model(docs.filter("doc_id < 9000"), list(shares))
+    mixed = mix_to_targets(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), model, shares).collect()
+    total = sum(r.tokens for r in mixed)
+    for i, share in enumerate(shares.values()):
+        assert abs(sum(r.tokens * r.rate * r.domains[i] for r in mixed) / total - share) < 2e-3
+
+
 def test_licences(spark, docs):
     notices = {
         "some words\nReleased under the MIT License.\nmore": "mit",
