@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from pitwall.llm.features import mix
@@ -210,7 +210,7 @@ class PieceSampler:
 
     def decode(self, ids) -> str:
         """The text that ``ids`` were made from."""
-        return b"".join([self.texts[int(i)] for i in ids]).decode("utf-8", "surrogatepass")
+        return b"".join([self.texts[i] for i in np.asarray(ids).tolist()]).decode("utf-8", "surrogatepass")
 
 
 @lru_cache(maxsize=2)
@@ -225,7 +225,13 @@ def _shipped(docs: DataFrame, model_file: str) -> str:
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text", sharpness: float = 1.0, keep_text: bool = True
+    docs: DataFrame,
+    model_file: str,
+    key: str = "doc_id",
+    text: str = "text",
+    sharpness: float = 1.0,
+    keep_text: bool = True,
+    decode: bool = False,
 ) -> DataFrame:
     """``docs`` with pieces, the ids of a sampled segmentation; a column of this name is replaced.
 
@@ -233,9 +239,12 @@ def encode_pieces(
     text alone. A null text gives null, an empty one no pieces. ``sharpness``:
     how strongly frequent pieces are preferred; high values come close to the
     single best segmentation. Without ``keep_text`` the text column is left out.
+    With ``decode`` the pieces are decoded again, and restored tells whether that
+    gave the text, character for character; null for a null text.
     """
     name = _shipped(docs, model_file)
-    columns = [c for c in docs.columns if c not in ("pieces", *([] if keep_text else [text]))]
+    added = ["pieces", "restored"] if decode else ["pieces"]
+    columns = [c for c in docs.columns if c not in (*added, *([] if keep_text else [text]))]
     number = F.coalesce(F.col(key).cast("long"), F.lit(0).cast("long"))
     rows = docs.select(*columns, F.struct(number.alias("key"), F.col(text).alias("text")).alias("pieces"))
 
@@ -245,14 +254,19 @@ def encode_pieces(
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
                 keys, texts = part.column(len(columns)).flatten()
-                found = sampler.encode(texts.to_pylist(), keys.to_numpy(zero_copy_only=False))
+                values = texts.to_pylist()
+                found = sampler.encode(values, keys.to_numpy(zero_copy_only=False))
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 pieces = pa.ListArray.from_arrays(ends, np.concatenate(found), mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces], [*columns, "pieces"])
+                new = [pieces]
+                if decode:
+                    same = [None if v is None else sampler.decode(ids) == v for v, ids in zip(values, found, strict=True)]
+                    new.append(pa.array(same, pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*columns, *added])
         sampler.forget()  # the worker process may live on for other work
 
     schema = docs.select(*columns).schema.add("pieces", ArrayType(IntegerType()))
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(encode, schema.add("restored", BooleanType()) if decode else schema)
 
 
 def decode_pieces(docs: DataFrame, model_file: str, pieces: str = "pieces", sharpness: float = 1.0) -> Column:

@@ -86,9 +86,9 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document as the ids of a sampled segmentation."""
+    """Every document as the ids of a sampled segmentation, and whether they decode to its text."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    return encode_pieces(docs, piece_model(), keep_text=False)
+    return encode_pieces(docs, piece_model(), keep_text=False, decode=True)
 
 
 def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:

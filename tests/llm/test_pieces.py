@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm.pieces import PieceSampler, decode_pieces, encode_pieces
+from pitwall.llm.queries import document_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = [None, "", " ", "\n\n  \n", "The  cat\tsat.", "▁ ▁▁", "naïve Übergröße 漢字 😀\r\n", "a" * 3000, "x y " * 2000, "The  cat\tsat."]
@@ -30,6 +31,12 @@ def test_round_trip_and_reproducible(spark):
     assert encode_pieces(df, MODEL, keep_text=False).filter(F.col("doc_id") == 4).first().pieces == same[0]
 
 
+def test_documents_are_decoded_again(spark, tmp_path):
+    rows = list(enumerate(TEXTS))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.restored for r in document_pieces(spark, str(tmp_path)).collect()} == {i: None if t is None else True for i, t in rows}
+
+
 def _all_ways(text, weights):
     """Every segmentation with its weight, by brute force."""
     if not text:
