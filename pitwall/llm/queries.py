@@ -1,4 +1,5 @@
-"""Each operator applied to a folder of tables: ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet.
+"""Each operator applied to a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages``
+and ``embeddings`` as Parquet.
 
 Every function takes the session and the folder, works on the whole table and
 returns a DataFrame.
@@ -11,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.infill import fill_in_middle, restored_text
 from pitwall.llm.jaccard import similar_documents
 from pitwall.llm.language import fit_language_model, identify_languages
 from pitwall.llm.licences import find_licences, fit_licence_model
@@ -18,6 +20,7 @@ from pitwall.llm.mixing import fit_domain_model, mix_to_targets
 from pitwall.llm.neighbours import nearest_neighbours
 from pitwall.llm.pieces import encode_pieces
 from pitwall.llm.quality import fit_quality_model, score_quality
+from pitwall.llm.resampling import resample_to_target
 from pitwall.llm.sharding import shard_rows
 from pitwall.llm.topk import top_products
 from pitwall.llm.urls import judge_urls
@@ -99,3 +102,19 @@ def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 def vector_products(spark: SparkSession, tables: str) -> DataFrame:
     """The 10 highest integer products for every hundredth vector."""
     return top_products(_table(spark, tables, "embeddings"), F.col("id") % 100 == 0, k=10)
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """How much every document resembles the benchmark's texts, and the rank of the chosen twentieth."""
+    docs = _table(spark, tables, "documents")
+    return resample_to_target(docs, _table(spark, tables, "benchmark"))
+
+
+def document_infills(spark: SparkSession, tables: str) -> DataFrame:
+    """Checksums of every document's fill-in-the-middle form and of the text restored from it."""
+    forms = fill_in_middle(_table(spark, tables, "documents").select("doc_id", "text"))
+    return forms.select(
+        "doc_id", F.col("units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"), F.sha2("infill", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
