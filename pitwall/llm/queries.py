@@ -18,6 +18,7 @@ from pitwall.llm.language import fit_language_model, identify_languages
 from pitwall.llm.licences import find_licences, fit_licence_model
 from pitwall.llm.mixing import fit_domain_model, mix_to_targets
 from pitwall.llm.neighbours import nearest_neighbours
+from pitwall.llm.personal import KINDS, find_personal_data
 from pitwall.llm.pieces import encode_pieces
 from pitwall.llm.quality import fit_quality_model, score_quality
 from pitwall.llm.resampling import resample_to_target
@@ -118,3 +119,16 @@ def document_infills(spark: SparkSession, tables: str) -> DataFrame:
         F.col("middle_units").alias("middle_chars"), F.sha2("infill", 256).alias("output_sha256"),
         F.sha2(restored_text(), 256).alias("restored_sha256"),
     )
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds personal data; the counts and the checksum cover data in the usual spellings."""
+    found = find_personal_data(_table(spark, tables, "documents").select("doc_id", "text"))
+    found = found.withColumn("base", F.filter("personal", lambda s: s["usual"]))
+    counts = [F.expr(f"CAST(size(filter(base, s -> s.kind = '{kind}')) AS BIGINT)").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("personal")).alias("spans"))
