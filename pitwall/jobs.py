@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import history
 from pitwall.operators.storage import TableStore
-from pitwall.plans import analysis, audits, maintenance, models, publishing, reports, runs
+from pitwall.plans import analysis, audits, corrections, maintenance, models, publishing, reports, runs
 from pitwall.plans.lakehouse import PRESENTATION, Lakehouse, utc_now
 from pitwall.sources.datasets import DIMENSIONS
 from pitwall.sources.raw import TableDeliveries, register_raw_tables
@@ -270,6 +270,17 @@ def replay_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.replay_latest(spark, _lake(spark, tables_dir), scratch_folder(spark, "replay"))
 
 
+def withdraw_delivery(spark: SparkSession, tables_dir: str, file_date: str = "2024-05-31") -> DataFrame:
+    """Take one delivery back, on a copy of the stored tables, and report what changed in each."""
+    lake = runs.clone(_lake(spark, tables_dir), scratch_folder(spark, "withdrawal"))
+    return corrections.withdraw_delivery(lake, file_date, scratch_folder(spark, "withdrawal"))
+
+
+def standings_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each delivery added, corrected or removed in the driver standings."""
+    return _lake(spark, tables_dir).standings_revisions()
+
+
 def reconcile_scored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.reconcile_scored_counts(_lake(spark, tables_dir))
 

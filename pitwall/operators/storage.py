@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 # Commit task output with one rename instead of two.
 COMMITTER_OPTION = "mapreduce.fileoutputcommitter.algorithm.version"
+# How Spark names the folder of rows whose partition column is NULL.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MergeStats:
@@ -116,14 +118,20 @@ class TableStore:
     # marked ready; whoever opens the store next finishes a replacement that is ready
     # but not done.
     def _replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str],
-                 whole: bool) -> int:
-        """Replace a table, or the partitions that ``df`` has rows in; returns the rows written."""
+                 whole: bool, also_empty: Iterable = ()) -> int:
+        """Replace a table, or the partitions that ``df`` has rows in; returns the rows written.
+
+        Partitions listed in ``also_empty`` that ``df`` has no rows in end up empty.
+        """
         pending = f"{self.root}/_pending/{layer}.{name}.{uuid.uuid4().hex}"
         self._created.add(pending)
         writer = df.hint("rebalance", *partition_by) if partition_by else df
         writer.write.option(COMMITTER_OPTION, "2").partitionBy(*partition_by).parquet(f"{pending}/rows")
         plan = {"layer": layer, "name": name, "partition_by": partition_by, "whole": whole,
                 "schema": df.schema.jsonValue()}
+        if also_empty:
+            named = [f"{partition_by[0]}={_NO_VALUE if v is None else v}" for v in also_empty]
+            plan["emptied"] = sorted(set(named) - set(list_dirs(self.spark, f"{pending}/rows")))
         write_text(self.spark, f"{pending}/plan", json.dumps(plan))
         write_text(self.spark, f"{pending}/ready/_SUCCESS", "")
         self._swap_in(pending)
@@ -139,7 +147,12 @@ class TableStore:
         w = rows.write.mode("overwrite").option(COMMITTER_OPTION, "2")
         if not plan["whole"]:
             w = w.option("partitionOverwriteMode", "dynamic")
-        w.partitionBy(*plan["partition_by"]).parquet(self.path(plan["layer"], plan["name"]))
+        target = self.path(plan["layer"], plan["name"])
+        w.partitionBy(*plan["partition_by"]).parquet(target)
+        for folder in plan.get("emptied", []):
+            if path_exists(self.spark, f"{target}/{folder}"):
+                nothing = rows.drop(*plan["partition_by"]).limit(0)
+                nothing.write.mode("overwrite").parquet(f"{target}/{folder}")
         write_text(self.spark, f"{pending}/done/_SUCCESS", "")
 
     def _finish_interrupted(self) -> None:
@@ -263,6 +276,11 @@ class TableStore:
         self.overwrite(df, layer, name, [partition_col])
         return self.read(layer, name, df.schema).count()
 
+    def set_partitions(self, df: DataFrame, layer: str, name: str, partition_col: str,
+                       values: Iterable) -> None:
+        """Make ``df`` the content of the listed partitions, also of those it has no rows in."""
+        self._replace(df, layer, name, [partition_col], whole=False, also_empty=list(values))
+
     def _write_partitioned(self, df: DataFrame, path: str, partition_col: str, mode: str,
                            dynamic: bool = False, rebalance: bool = True) -> None:
         if rebalance:
@@ -283,7 +301,7 @@ class TableStore:
         for d in list_dirs(self.spark, path):
             if d.startswith(prefix):
                 text = d[len(prefix):]
-                if text == "__HIVE_DEFAULT_PARTITION__":
+                if text == _NO_VALUE:
                     continue
                 values.append(int(text) if text.lstrip("-").isdigit() else text)
         return sorted(values)

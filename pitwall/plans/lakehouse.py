@@ -8,6 +8,8 @@ One :class:`Lakehouse` owns a root folder:
 ``conflicts/results``      results that lost a result id to another driver of their race
 ``_state/log``             one row per delivery and step (counts, status)
 ``_state/done/<date>``     marker written when a delivery has fully completed
+``_state/withdrawn/<date>``  marker of a delivery that was taken back
+``revisions/driver_standings``  what each delivery changed in the driver standings
 
 Facts and the race-keyed presentation tables are laid out by ``race_bucket``
 (``race_id div bucket_width``), so an incremental delivery rewrites only the
@@ -136,6 +138,12 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+REVISIONS_SCHEMA = (
+    "file_date STRING, race_year INT, driver_name STRING, driver_nationality STRING, "
+    "points_before DOUBLE, points_after DOUBLE, wins_before BIGINT, wins_after BIGINT, "
+    "rank_before INT, rank_after INT")
+
+
 class StepBudgetExhausted(RuntimeError):
     """Raised when a run stops after its allowed number of steps."""
 
@@ -282,7 +290,7 @@ class Lakehouse:
         schema = "resultId BIGINT, raceId BIGINT, driverId BIGINT, reason STRING, file_date STRING"
         if not path_exists(self.spark, self.store.path("quarantine", "results")):
             return self.spark.createDataFrame([], schema)
-        return (self.store.read("quarantine", "results", schema)
+        return (self._in_force(self.store.read("quarantine", "results", schema))
                 .select("resultId", "raceId", "driverId", "file_date", "reason"))
 
     def conflicts(self) -> DataFrame:
@@ -292,7 +300,11 @@ class Lakehouse:
         schema = ", ".join(f"{c} {types[c]}" for c in cols)
         if not path_exists(self.spark, self.store.path("conflicts", "results")):
             return self.spark.createDataFrame([], schema)
-        return self.store.read("conflicts", "results", schema).select(*cols)
+        return self._in_force(self.store.read("conflicts", "results", schema)).select(*cols)
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        """Rows of deliveries that were not withdrawn."""
+        return rows.filter(~F.col("file_date").isin(sorted(self.withdrawn())))
 
     # -- presentation ----------------------------------------------------------
     def delivery_results(self, file_date: str) -> DataFrame:
@@ -348,6 +360,10 @@ class Lakehouse:
         if years:
             cols = [c for c in TABLE_COLUMNS[table] if c != "race_year"] + ["race_year"]
             fresh = build(self.season_results(years)).select(*cols)
+            if table == "driver_standings":
+                # Checkpointed: the standings are recorded and then stored.
+                fresh = fresh.checkpoint()
+                self._record_revisions(fresh, years, file_date)
             # A touched season is recomputed whole from race_results, so its rows
             # replace the season's stored rows; other seasons are not rewritten.
             self.store.replace_partitions(fresh, PRESENTATION, table, "race_year")
@@ -357,6 +373,33 @@ class Lakehouse:
         return {"step": table, "rows_in": None, "rows_out": None,
                 "rows_stored": self.count(table)}
 
+    # -- what changed in the standings -----------------------------------------------
+    def _record_revisions(self, fresh: DataFrame, years: list, file_date: str) -> None:
+        """Store how ``fresh`` standings of some seasons differ from those stored now.
+
+        This comes before the standings are replaced. So a delivery that is run again
+        after a stop either finds the old standings and records the same rows, or finds
+        the new ones and leaves what it recorded.
+        """
+        before = (self.table("driver_standings").filter(season_filter(years))
+                  if self.exists("driver_standings") else None)
+        rows = marts.standings_revisions(before, fresh).withColumn("file_date", F.lit(file_date))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_date").parquet(self.store.path("revisions", "driver_standings")))
+
+    def standings_revisions(self) -> DataFrame:
+        """Change feed of the driver standings: what each delivery added, changed or removed.
+
+        Applied in order of delivery to an empty table, the rows give the standings.
+        Withdrawing a delivery rewrites the standings without an entry here, so
+        readers take a new copy then.
+        """
+        path = self.store.path("revisions", "driver_standings")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], REVISIONS_SCHEMA)
+        columns = [f.split(" ")[0] for f in REVISIONS_SCHEMA.split(", ")]
+        return self.spark.read.schema(REVISIONS_SCHEMA).parquet(path).select(*columns)
+
     def refresh_driver_standings(self, file_date: str) -> dict:
         return self._refresh_standings(file_date, "driver_standings", marts.driver_standings)
 
@@ -388,14 +431,20 @@ class Lakehouse:
                 "rows_stored": self.count("calculated_race_results")}
 
     def copy_state(self, other: Lakehouse) -> None:
-        """Take over which buckets hold which seasons from a lakehouse with the same rows."""
+        """Take over from a lakehouse with the same rows which deliveries they include and which buckets hold which seasons."""
+        for d in other.completed():
+            write_text(self.spark, self._mark(d), d)
         for d in list_dirs(self.spark, f"{other.root}/_state/seasons"):
             write_text(self.spark, f"{self.root}/_state/seasons/{d}/buckets",
                        read_text(self.spark, f"{other.root}/_state/seasons/{d}/buckets"))
 
     # -- delivery runs ------------------------------------------------------------
     def file_dates(self) -> list[str]:
-        return sorted(self.deliveries.file_dates())
+        """Dates of all deliveries but the withdrawn ones."""
+        return sorted(set(self.deliveries.file_dates()) - self.withdrawn())
+
+    def withdrawn(self) -> set[str]:
+        return set(list_dirs(self.spark, f"{self.root}/_state/withdrawn"))
 
     def completed(self) -> set[str]:
         marks = list_dirs(self.spark, f"{self.root}/_state/done")

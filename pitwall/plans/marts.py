@@ -71,6 +71,23 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     return standings(race_results, ["team"], "team_total_points", "team_total_wins")
 
 
+def standings_revisions(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Driver standings that are new, gone or different, with their old and new values.
+
+    A NULL season, name or nationality counts as a value of its own.
+    """
+    keys = ["race_year", "driver_name", "driver_nationality"]
+    values = F.struct(F.col("total_points").alias("points"), "wins", "rank")
+    nothing = F.when(F.lit(False), values)
+    rows = after.select(*keys, nothing.alias("old"), values.alias("new"))
+    if before is not None:
+        rows = rows.unionByName(before.select(*keys, values.alias("old"), nothing.alias("new")))
+    both = rows.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *keys, *[F.col(f"{side}.{c}").alias(f"{c}_{name}") for c in ("points", "wins", "rank")
+                 for side, name in (("old", "before"), ("new", "after"))])
+
+
 def scored_finishes(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
                     races: DataFrame) -> DataFrame:
     """Top-ten finishes with their score, joined to driver, team and race."""
