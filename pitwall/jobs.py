@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import history
 from pitwall.operators.storage import TableStore
-from pitwall.plans import analysis, audits, corrections, maintenance, models, publishing, reports, runs
+from pitwall.plans import analysis, audits, championship, corrections, features, maintenance, models, publishing, reports, runs
 from pitwall.plans.lakehouse import PRESENTATION, Lakehouse, utc_now
 from pitwall.sources.datasets import DIMENSIONS
 from pitwall.sources.raw import TableDeliveries, register_raw_tables
@@ -147,7 +147,19 @@ def points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def championship_leader_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.championship_leader_by_round(*_t(spark, tables_dir, "results", "races"))
+    return championship.championship_leader_by_round(*_t(spark, tables_dir, "results", "races"))
+
+
+def title_deciding_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The race that settled each season's title."""
+    return championship.title_deciding_races(*_t(spark, tables_dir, "results", "races"))
+
+
+def race_entry_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known about each car before its race, written as a feature table."""
+    store = TableStore(spark, scratch_folder(spark, "features"))
+    store.overwrite(features.race_entry_features(*_t(spark, tables_dir, "results", "races")), "features", "race_entries")
+    return store.read("features", "race_entries")
 
 
 def stint_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,3 +91,51 @@ def running_sum_within(df: DataFrame, group: list[str], order: list[str], value:
     cond = [local["__pid"] == offsets["__pid"]] + [local[g].eqNullSafe(offsets[g]) for g in group]
     summed = F.coalesce(local["__local"] + offsets["__offset"], local["__local"], offsets["__offset"])
     return local.join(offsets, cond).select(*[local[c] for c in df.columns], summed.alias(name))
+
+
+def over_earlier(df: DataFrame, group: list[str], order: list[str], recent: dict | None = None, last: int = 1,
+                 totals: dict | None = None, partitions: int | None = None) -> DataFrame:
+    """Add aggregates over the rows before each row of its group, safe for very large groups.
+
+    ``recent`` and ``totals`` map new names to (aggregate function, column).
+    Those of ``recent`` cover the ``last`` rows before a row, those of ``totals``
+    all of them; the functions in ``totals`` are ``F.sum``, ``F.min`` or ``F.max``.
+    Without a value to aggregate the result is NULL. ``order`` must tell a
+    group's rows apart; NULL comes first, and is a group of its own.
+
+    A group is cut into ranges of its order. Each range gets copies of the last
+    rows, and the totals, of the group's ranges before it.
+    """
+    recent, totals = recent or {}, totals or {}
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    keys = [F.col(c).asc_nulls_first() for c in [*group, *order]]
+    parted = (df.withColumn("__g", F.struct(*group)).repartitionByRange(n, *keys)
+              .withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True))
+    # One row per range, to number those that hold rows without gaps.
+    ranges = parted.select("__pid").distinct().withColumn(
+        "__part", F.row_number().over(Window.orderBy("__pid")))
+    rows = parted.join(F.broadcast(ranges), "__pid").drop("__pid").withColumn("__own", F.lit(True))
+
+    added = {name: fn(F.when(F.col("__own"), F.col(column))) for name, (fn, column) in totals.items()}
+    held = rows.groupBy("__g", "__part").agg(F.count(F.lit(1)).alias("__rows"), *[c.alias(k) for k, c in added.items()])
+    cut = held.groupBy("__g").agg(F.count(F.lit(1)).alias("__ranges")).filter("__ranges > 1").select("__g")
+    # Only groups that span ranges: at most one of them begins in each range.
+    held = held.join(cut, "__g", "left_semi").checkpoint(eager=True)
+    before = Window.partitionBy("__g").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = held.select("__g", "__part", *[fn(name).over(before).alias(f"__{name}") for name, (fn, _) in totals.items()])
+
+    if recent:
+        backwards = Window.partitionBy("__g", "__part").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+        tail = (rows.join(held.select("__g", "__part"), ["__g", "__part"], "left_semi")
+                .withColumn("__n", F.row_number().over(backwards)).filter(F.col("__n") <= last).drop("__n"))
+        passed = tail.withColumns({"__part": F.explode(F.sequence(F.col("__part") + 1, F.col("__part") + last)),
+                                   "__own": F.lit(False)})
+        rows = rows.unionByName(passed.join(held.select("__g", "__part"), ["__g", "__part"], "left_semi"))
+    here = Window.partitionBy("__g", "__part").orderBy(*keys[len(group):])
+    rows = rows.withColumns({
+        **{name: fn(column).over(here.rowsBetween(-last, -1)) for name, (fn, column) in recent.items()},
+        **{name: c.over(here.rowsBetween(Window.unboundedPreceding, -1)) for name, c in added.items()}})
+    joined = rows.filter("__own").join(offsets, ["__g", "__part"], "left")
+    both = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
+    return joined.select(*df.columns, *recent, *[
+        both[fn](F.col(name), F.col(f"__{name}")).alias(name) for name, (fn, _) in totals.items()])

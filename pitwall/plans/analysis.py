@@ -160,46 +160,6 @@ def points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
                               "race_points", "cumulative_points")
 
 
-def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Leader(s) on points after every race of each season.
-
-    Points are never negative, so a driver's standing only grows and the
-    leading total after race k is the running maximum of all standings so far.
-    A driver who scored total c at race k leads from k until their next race
-    or until the leading total first exceeds c, whichever is sooner; that range
-    is expanded directly, so the output is built without pairing every driver
-    with every race.
-    """
-    # Seasons are keyed by a struct of the year, so a season with no year is
-    # one group and joins to itself (struct equality treats NULL fields alike).
-    prog = points_progression(results, races).withColumn("__s", F.struct("race_year"))
-    season_races = (prog.select("__s", "round", "race_id").distinct()
-                    .withColumn("idx", F.row_number().over(
-                        Window.partitionBy("__s").orderBy("round", "race_id"))))
-    events = prog.join(season_races.select("race_id", "idx"), "race_id")
-    top_at = events.groupBy("__s", "idx").agg(F.max("cumulative_points").alias("top_here"))
-    wr = Window.partitionBy("__s").orderBy("idx")
-    lead = (season_races.join(top_at, ["__s", "idx"], "left")
-            .withColumn("lead", F.max("top_here").over(
-                wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("__new_run", F.coalesce(
-                (F.lag("lead").over(wr) != F.col("lead")).cast("int"), F.lit(1)))
-            .withColumn("__run", F.sum("__new_run").over(
-                wr.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    run_end = lead.groupBy("__s", "__run").agg((F.max("idx") + 1).alias("run_end"))
-    lead = lead.join(run_end, ["__s", "__run"]).select("__s", "idx", "lead", "run_end")
-    wd = Window.partitionBy("__s", "driver_id").orderBy("idx")
-    leaders = (events.withColumn("next_idx", F.lead("idx").over(wd))
-               .join(lead, ["__s", "idx"])
-               .filter(F.col("cumulative_points") == F.col("lead"))
-               .withColumn("until", F.least(F.coalesce("next_idx", "run_end"), F.col("run_end")))
-               .select("__s", "driver_id", "cumulative_points",
-                       F.explode(F.sequence(F.col("idx"), F.col("until") - 1)).alias("idx")))
-    return (leaders.join(season_races.select("__s", "idx", "race_id"), ["__s", "idx"])
-            .select(F.col("__s.race_year").alias("race_year"), "race_id", "driver_id",
-                    "cumulative_points"))
-
-
 def stint_lengths(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Stints between pit stops: first lap, last lap and length."""
     max_lap = lap_times.groupBy("race_id", "driver_id").agg(F.max("lap").alias("max_lap"))
