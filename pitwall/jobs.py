@@ -142,6 +142,10 @@ def teammate_qualifying_duels(spark: SparkSession, tables_dir: str) -> DataFrame
     return analysis.teammate_qualifying_duels(*_t(spark, tables_dir, "qualifying", "races"))
 
 
+def driver_car_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.driver_car_effects(*_t(spark, tables_dir, "qualifying", "races"))
+
+
 def points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.points_progression(*_t(spark, tables_dir, "results", "races"))
 

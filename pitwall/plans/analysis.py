@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.racing import duration_ms, exact_median, lap_time_ms
+from pitwall.operators.effects import crossed_effects
 from pitwall.operators.graph import finish_order_pagerank, group_components
 from pitwall.operators.ranking import rank_within, running_sum_within
 
@@ -131,6 +132,25 @@ def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
                     (F.col("best_ms") - pole).cast("int").alias("gap_ms"))
 
 
+def driver_car_effects(qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """How much of the gap to the fastest qualifying time, in percent, is the driver's and how much the car's.
+
+    A car is a team in a season. Negative effects are faster than average; both sets
+    of effects sum to 0.
+    """
+    pole = F.min("best_ms").over(Window.partitionBy("race_id"))
+    timed = qualifying_best(qualifying).withColumn("pole_ms", pole).filter("best_ms IS NOT NULL AND pole_ms <> 0")
+    seasons = races.filter("race_year IS NOT NULL").select("race_id", "race_year").distinct()
+    gaps = timed.join(seasons, "race_id").select(
+        "driver_id", F.struct("constructor_id", "race_year").alias("car"),
+        (100.0 * (F.col("best_ms") - F.col("pole_ms")) / F.col("pole_ms")).alias("gap"))
+    drivers, cars, _ = crossed_effects(gaps, "driver_id", "car", "gap", tolerance=1e-7)
+    return drivers.select(
+        F.lit("driver").alias("kind"), F.col("key").alias("entity_id"), F.lit(None).cast("int").alias("race_year"), "entries", "effect",
+    ).unionByName(cars.select(
+        F.lit("car").alias("kind"), F.col("key.constructor_id").alias("entity_id"), "key.race_year", "entries", "effect"))
+
+
 def teammate_qualifying_duels(qualifying: DataFrame, races: DataFrame) -> DataFrame:
     """Head-to-head qualifying record of team-mates per season.
 
