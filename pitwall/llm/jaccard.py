@@ -262,7 +262,8 @@ def _meet(members: DataFrame, texts: DataFrame, cell: list[str], n: int, percent
 
 
 def similar_documents(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 4, percent: int = 85, block: int = 400
+    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 4, percent: int = 85, block: int = 400,
+    few: int = 5_000_000,
 ) -> DataFrame:
     """For each document its ``key``, n_shingles and component_id, the least key that links lead to.
 
@@ -272,7 +273,7 @@ def similar_documents(
     or one without words has none, is linked with nothing and is its own
     component. Keys are longs and name one text each; rows with a null key are
     left out, repeated rows come out as often as they go in. Other columns are
-    ignored.
+    ignored. Up to ``few`` links are put together in one task, more in rounds over all.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
@@ -320,13 +321,38 @@ def similar_documents(
     each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     right = placed.join(parts, ["size", "hub"]).select("size", "hub", "block", each, "id")
     rest = _meet(left.union(right), texts, [*cell, "part"], n, percent, counts)
-    links = found.union(rest).filter("b is not null").select("a", "b")
-    components = link_components(links).withColumnRenamed("id", "least")
+    links = stored(found.union(rest).filter("b is not null").select("a", "b"), "pairs")
+    components = _components(links, few).withColumnRenamed("id", "least")
     return owners.drop("mark").join(components, "least", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "least", "id").alias("component_id")
     )
 
 
+def _components(links: DataFrame, few: int) -> DataFrame:
+    """(id, component_id) for every id in ``links``: the least id it is connected to.
+
+    A link takes 16 bytes, so a bounded number of them fits into one task; that
+    saves the many small shuffles of a search over all machines.
+    """
+    if links.count() > few:
+        return link_components(links)
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = np.concatenate([np.zeros((0, 2), np.int64), *(b.to_numpy(np.int64) for b in batches)])
+        ids, places = np.unique(pairs, return_inverse=True)
+        a, b = places.reshape(-1, 2).T
+        top = np.arange(len(ids))
+        while (top[a] != top[b]).any():
+            one, other = top[a], top[b]
+            np.minimum.at(top, one, other)
+            np.minimum.at(top, other, one)
+            while (top[top] != top).any():
+                top = top[top]
+        yield pd.DataFrame({"id": ids, "component_id": ids[top]})
+
+    return links.coalesce(1).mapInPandas(connect, "id long, component_id long")
+
+
 def _cells(near: DataFrame, sets: DataFrame, block: int, percent: int) -> DataFrame:
     """(size, hub, id): who meets where, from (hub, mark) rows. The hub of a cell is its least id.
 

@@ -44,11 +44,11 @@ def _corpus(seed):
     return list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize(("seed", "block"), [(1, 400), (2, 3)])
-def test_components_equal_comparing_all_pairs(spark, seed, block):
+@pytest.mark.parametrize(("seed", "block", "few"), [(1, 400, 1000), (2, 3, 1000), (2, 400, 0)])
+def test_components_equal_comparing_all_pairs(spark, seed, block, few):
     docs = _corpus(seed)
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 AS hub", "'x' AS id")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(df, block=block).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(df, block=block, few=few).collect()}
     assert got == _components(docs)
 
 
