@@ -117,7 +117,8 @@ def fit_language_model(
     as vectors of ``DIMENSIONS`` numbers. A cluster in which another language
     prevails (wrongly labelled texts) is dropped. ``slack`` scales the least
     similarity that labelled texts show, per length class, to the rejection
-    floor. Raises ``ValueError`` if there is nothing to learn from.
+    floor. If there is nothing to learn from, the model knows no languages and
+    accepts no text.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
     rows = rows.filter(F.col("text").isNotNull() & F.col("label").isNotNull())
@@ -146,7 +147,8 @@ def fit_language_model(
         .mapInPandas(vectors, "label string, size long, counts binary").toPandas()
     )
     if sample.empty:
-        raise ValueError("no labelled text to learn languages from")
+        nothing = np.zeros((1, DIMENSIONS), np.float32)
+        return LanguageModel(nothing[0], nothing, (UNDETERMINED,), np.full(_LENGTH_CLASSES, np.inf))
     sample = sample.sort_values(["label", "size", "counts"], ignore_index=True)
     seen = np.array([r.texts for r in found], float)
     weights = np.log((1 + seen[0]) / (1 + seen[1:])).astype(np.float32) + np.float32(0.1)

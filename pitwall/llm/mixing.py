@@ -110,12 +110,15 @@ def mix_to_targets(
     ``tolerance`` of the corpus. Rare domains take many steps to get there;
     targets of domains without documents can't be met, and the nearest mix is
     returned: from ``steps`` steps on, descent also ends when the distance to the
-    targets has hardly fallen since half as many steps.
+    targets has hardly fallen since half as many steps. With a model that knows no
+    domains every document stays once.
     """
     columns = [c for c in docs.columns if c not in ("tokens", "domains", "rate", "copies")]
     scored = with_domains(docs.select(columns), model, text)
     documents = stored(scored if keep_text else scored.drop(text), "domains")
     classes = list(model.classes)
+    if not classes:
+        return documents.withColumns({"rate": F.lit(1.0), "copies": F.lit(1)})
     goal = np.array([targets.get(c, 0.0) for c in classes], float)
     goal = size * goal / goal.sum()
     descent = _Descent(1.0, [])

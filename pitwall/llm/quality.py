@@ -30,16 +30,18 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: SubwordModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
     """``docs`` with score (0 to 1, higher is better) and predicted (1 from ``threshold`` on); such columns are replaced.
 
-    Null and empty texts are scored as texts without features.
+    Null and empty texts are scored as texts without features. A model that was
+    learned from no labels gives every document 0.5.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        good = shared.value.classes.index(1) if 1 in shared.value.classes else None
+        classes = shared.value.classes
+        good, unknown = classes.index(1) if 1 in classes else None, 0.0 if classes else 0.5
         for texts in series:
             found = shared.value.posteriors(texts.tolist())
-            yield pd.Series(found[:, good] if good is not None else 0.0, index=texts.index)
+            yield pd.Series(found[:, good] if good is not None else unknown, index=texts.index)
 
     scored = docs.withColumn("score", score(F.col(text)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

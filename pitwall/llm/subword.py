@@ -65,6 +65,8 @@ class SubwordModel:
 
     def posteriors(self, texts: list[str | None]) -> np.ndarray:
         """Class probabilities, one row for each text; an empty or null text gets those of the bias and the gap alone."""
+        if not self.classes:
+            return np.zeros((len(texts), 0))
         logits = np.zeros((len(texts), len(self.classes)))
         for where, block in blocks(texts):
             for owner, feature in _features(block):
@@ -114,8 +116,8 @@ def fit_subword_model(
 
     ``totals`` gives the number of rows of each class in the data that the
     sample stands for; probabilities are then corrected for classes that the
-    sample over-represents. Rows with a null label are ignored. Raises
-    ``ValueError`` if none is left.
+    sample over-represents. Rows with a null label are ignored; if none is left, the
+    model knows no classes.
     """
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,7 +129,7 @@ def fit_subword_model(
     rows = sample.select(F.col(text).alias("text"), F.col(label).alias("label")).filter("label is not null")
     found = rows.mapInPandas(bags, f"features binary, weights binary, label {kind}").toPandas()
     if found.empty:
-        raise ValueError("no labelled text to learn classes from")
+        return SubwordModel((), np.zeros((0, _KINDS * BUCKETS)), np.zeros(0))
     found = found.sort_values(["label", "features", "weights"], ignore_index=True)
     classes, labels = np.unique(found["label"].to_numpy(), return_inverse=True)
     pairs = [
