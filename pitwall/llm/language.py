@@ -5,8 +5,8 @@ case, digits and punctuation read as spaces), scaled to length one. Each
 language is described by several centroids, found by spherical k-means among
 its labelled texts, so dialects, registers and layouts need not share one mean.
 A text gets the language of the centroid with the largest cosine, and is
-rejected when even that centroid is further away than labelled texts of the
-same length ever are.
+rejected when even that centroid is about as far away as those of foreign
+languages are from texts of the same length.
 """
 
 from __future__ import annotations
@@ -101,6 +101,41 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
+def _centroids(points: np.ndarray, labels: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids of each language and whose they are, without those in which another language prevails."""
+    centroids, owners = [], []
+    languages = np.unique(labels)
+    for language in languages:
+        for centroid in _cluster(points[labels == language], clusters):
+            centroids.append(centroid)
+            owners.append(language)
+    centroids, owners = np.array(centroids), np.array(owners)
+    nearest = (points @ centroids.T).argmax(1)
+    votes = np.array([[np.mean((nearest == c)[labels == x]) for x in languages] for c in range(len(owners))])
+    pure = languages[votes.argmax(1)] == owners
+    for language in languages:  # a language keeps its strongest cluster in any case
+        own = np.flatnonzero(owners == language)
+        pure[own[votes[own, languages == language].argmax()]] = True
+    return centroids[pure], owners[pure]
+
+
+def _floor(cosine: np.ndarray, owners: np.ndarray, classes: np.ndarray, strictness: float) -> np.ndarray:
+    """The least cosine to accept, by length class.
+
+    What texts would reach if their language were unknown is their cosine to the
+    nearest centroid of another one. The floor lies between the usual top of
+    these and the lowest cosines that texts of known languages have.
+    """
+    known = cosine.max(1)
+    foreign = np.where(owners == owners[cosine.argmax(1)][:, None], 0.0, cosine).max(1)
+    floor = np.full(_LENGTH_CLASSES, np.nan)
+    for c in np.unique(classes):
+        low, high = np.quantile(known[classes == c], 0.005), np.quantile(foreign[classes == c], 0.95)
+        floor[c] = min(high, low) + strictness * max(low - high, 0.0)
+    floor = pd.Series(floor).bfill().ffill().to_numpy()
+    return np.minimum.accumulate(floor[::-1])[::-1]
+
+
 def fit_language_model(
     labelled: DataFrame,
     text: str = "text",
@@ -108,17 +143,18 @@ def fit_language_model(
     key: str = "doc_id",
     per_language: int = 600,
     clusters: int = 4,
-    slack: float = 0.3,
+    strictness: float = 0.25,
 ) -> LanguageModel:
     """Learn from the rows of ``labelled`` with a label and a text that has letters.
 
     Document frequencies cover all those rows. The centroids are clustered on
     the driver from about ``per_language`` texts of each language, sent there
     as vectors of ``DIMENSIONS`` numbers. A cluster in which another language
-    prevails (wrongly labelled texts) is dropped. ``slack`` scales the least
-    similarity that labelled texts show, per length class, to the rejection
-    floor. If there is nothing to learn from, the model knows no languages and
-    accepts no text.
+    prevails (wrongly labelled texts) is dropped. Texts held back from a first
+    clustering show, per length class, how near known and unknown languages come;
+    ``strictness`` places the rejection floor between them (0: just above unknown
+    ones, 1: at the lowest known ones). If there is nothing to learn from, the
+    model knows no languages and accepts no text.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
     rows = rows.filter(F.col("text").isNotNull() & F.col("label").isNotNull())
@@ -156,27 +192,13 @@ def fit_language_model(
     points = _unit(np.sqrt(counts) * weights)
     labels = sample["label"].to_numpy()
 
-    centroids, owners = [], []
-    for language in np.unique(labels):
-        for centroid in _cluster(points[labels == language], clusters):
-            centroids.append(centroid)
-            owners.append(language)
-    centroids, owners = np.array(centroids), np.array(owners)
-    nearest = (points @ centroids.T).argmax(1)
-    languages = np.unique(labels)
-    votes = np.array([[np.mean((nearest == c)[labels == x]) for x in languages] for c in range(len(owners))])
-    pure = languages[votes.argmax(1)] == owners
-    for language in languages:  # a language keeps its strongest cluster in any case
-        own = np.flatnonzero(owners == language)
-        pure[own[votes[own, languages == language].argmax()]] = True
-    centroids, owners = centroids[pure], owners[pure]
-
-    cosine, classes = (points @ centroids.T).max(1), _length_class(sample["size"].to_numpy())
-    floor = np.full(_LENGTH_CLASSES, np.nan)
-    for c in np.unique(classes):
-        floor[c] = slack * cosine[classes == c].min()
-    floor = pd.Series(floor).bfill().ffill().to_numpy()
-    return LanguageModel(weights, centroids.astype(np.float32), tuple(map(str, owners)), np.minimum.accumulate(floor[::-1])[::-1])
+    held = np.arange(len(points)) % 5 == 4
+    calibrated, theirs = _centroids(points[~held], labels[~held], clusters)
+    if not held.any():
+        held = ~held
+    floor = _floor(points[held] @ calibrated.T, theirs, _length_class(sample["size"].to_numpy()[held]), strictness)
+    centroids, owners = _centroids(points, labels, clusters)
+    return LanguageModel(weights, centroids.astype(np.float32), tuple(map(str, owners)), floor)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -33,6 +33,16 @@ def test_languages(docs):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_texts_of_an_unknown_language_are_rejected(docs):
+    usual = docs.filter("doc_id < 9000")
+    for unknown in SYLLABLES:
+        model = fit_language_model(usual.filter(f"doc_id % 2 = 0 AND lang != '{unknown}'"))
+        held = identify_languages(usual.filter("doc_id % 2 = 1"), model).collect()
+        foreign = [r.accepted for r in held if r.lang == unknown]
+        known = [r.accepted for r in held if r.lang != unknown]
+        assert sum(foreign) < 0.1 * len(foreign) and sum(known) > 0.99 * len(known)
+
+
 def test_quality(spark, docs):
     rnd = random.Random(6)
     junk = [(2000 + i, " ".join(w + "***" for w in _text(rnd, "aa", 30).split()), "aa", "x") for i in range(200)]

@@ -1,3 +1,5 @@
+import random
+
 from pitwall.llm.urls import judge_urls
 
 
@@ -33,6 +35,24 @@ def test_templates_learn_from_labels(spark):
     assert {r.template for r in got.values()} == {"/shop/*", "/*/*"}
 
 
+def test_deep_and_rare_sections_are_found(spark):
+    """Made-up pages: one bad section at the fourth level, and one among sixty equal ones."""
+    deep = [(i, f"http://a.net/x/y/z/{'good' if i % 2 else 'bad'}/{i}", i % 2) for i in range(400)]
+    wide = [(1000 + i, f"http://b.net/s{i % 60}/{i}", int(i % 60 != 7)) for i in range(1200)]
+    rows = deep + wide
+    df = spark.createDataFrame(rows, "page_id long, url string, good int")
+    got = {r.page_id: r.verdict for r in judge_urls(df, [], [], good="good").collect()}
+    assert got == {i: "allow" if good else "block" for i, _, good in rows}
+
+
+def test_chance_makes_no_branches(spark):
+    """Made-up pages of 300 sections that are all alike: a fifth of each is bad."""
+    rnd = random.Random(4)
+    rows = [(i, f"http://a.net/s{i % 300}/{i}", int(rnd.random() < 0.8)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "page_id long, url string, good int")
+    assert {(r.template, r.verdict) for r in judge_urls(df, [], [], good="good").collect()} == {("/*", "allow")}
+
+
 def test_empty_table_and_no_labels(spark):
     schema = "page_id long, url string"
     assert judge_urls(spark.createDataFrame([], schema), ["org/"], []).collect() == []
