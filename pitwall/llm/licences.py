@@ -90,6 +90,8 @@ NOTICES = {
 }
 UNKNOWN = "unknown"
 _WORD = re.compile(r"[^\W_]+(?:[.][0-9]+)*")
+#: Where one notice of a line may end and the next begin: after a sentence, and between the parts of a dual licence.
+_SENTENCE = re.compile(r"(?<=[.;!?])\s+(?=[A-Z])|\s+(?:or|OR|and|AND)\s+(?=(?:(?:under|the|licensed)\s+)*[A-Z])")
 
 
 def _words(paragraph: str) -> list[str]:
@@ -118,29 +120,50 @@ class LicenceModel:
         logits = np.exp(logits - logits.max())
         return logits / logits.sum()
 
+    def judge(self, words: list[str]) -> tuple[int, float, float] | None:
+        """(family, probability, template share) of a passage with cue words; None if it is no notice."""
+        cues = [i for i, w in enumerate(words) if w in self.cue_words]
+        # A notice may stand inside a longer passage: the classifier looks at the words around the cues.
+        grams = _grams(words[max(0, cues[0] - 12) : cues[-1] + 13])
+        chances = self.probabilities(grams)
+        if chances[-1] >= 0.5:
+            return None
+        best = int(chances[:-1].argmax())
+        return best, float(chances[best]), max(len(grams & t) / len(t) for family, t in self.templates if family == best)
+
+    def notices(self, paragraph: str) -> list[tuple[int, float, float]]:
+        """The notices of a paragraph: one for each run of sentences that name the same family."""
+        whole = _words(paragraph)
+        if self.cue_words.isdisjoint(whole):
+            return []
+        runs: list[tuple[list[str], tuple[int, float, float]]] = []
+        for sentence in _SENTENCE.split(paragraph):
+            words = _words(sentence)
+            if self.cue_words.isdisjoint(words) or (found := self.judge(words)) is None:
+                continue
+            if runs and runs[-1][1][0] == found[0]:
+                words = runs.pop()[0] + words
+                found = self.judge(words) or found
+            runs.append((words, found))
+        sure = [found for _, found in runs if found[1] >= self.least]
+        if len({family for family, _, _ in sure}) > 1:
+            return sure
+        together = self.judge(whole)
+        return [together] if together else sure
+
     def scan(self, text: str) -> list[tuple[int, str, float, float, bool, str]]:
         """(paragraph number, family, probability, template share, confirmed, paragraph) of each notice."""
         found = []
         if self.cue_words.isdisjoint(_WORD.findall(text.lower())):
             return found
         for number, paragraph in enumerate(text.split("\n")):
-            words = _words(paragraph)
-            if self.cue_words.isdisjoint(words):
-                continue
-            # A notice may stand inside a longer line: the classifier looks at the words around the cues.
-            cues = [i for i, w in enumerate(words) if w in self.cue_words]
-            grams = _grams(words[max(0, cues[0] - 12) : cues[-1] + 13])
-            chances = self.probabilities(grams)
-            best = int(chances[:-1].argmax())
-            if chances[-1] >= 0.5:
-                continue
-            share = max(len(grams & t) / len(t) for family, t in self.templates if family == best)
-            named = chances[best] >= self.least
-            found.append((number, self.families[best] if named else UNKNOWN, float(chances[best]), share, bool(named and share >= 0.6), paragraph))
+            for family, chance, share in self.notices(paragraph):
+                named = chance >= self.least
+                found.append((number, self.families[family] if named else UNKNOWN, chance, share, bool(named and share >= 0.6), paragraph))
         return found
 
 
-def _examples(other: list[str], seed: int) -> tuple[list[set[str]], np.ndarray, np.ndarray]:
+def _examples(other: list[str], seed: int, most_words: int) -> tuple[list[set[str]], np.ndarray, np.ndarray]:
     """n-grams, class and whether held out: notices whole, cut short and between foreign words, and other paragraphs."""
     random = np.random.default_rng(seed)
     foreign = [words for words in map(_words, other) if words] or [["text"]]
@@ -158,14 +181,19 @@ def _examples(other: list[str], seed: int) -> tuple[list[set[str]], np.ndarray,
                 classes.append(family)
                 held.append(copy % 5 == 4)
     for i, words in enumerate(foreign):
-        rows.append(_grams(words[:60]))
+        rows.append(_grams(words[:most_words]))
         classes.append(len(NOTICES))
         held.append(i % 5 == 4)
     return rows, np.array(classes), np.array(held)
 
 
-def fit_licence_model(docs: DataFrame, text: str = "text", key: str = "doc_id", others: int = 2000, seed: int = 3) -> LicenceModel:
-    """Train on the notices and on the longest lines of about ``others`` documents that hold no cue word.
+def fit_licence_model(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", others: int = 2000, seed: int = 3, most_words: int = 60
+) -> LicenceModel:
+    """Train on the notices and on lines without cue words, the longest one of each of about ``others`` documents.
+
+    A line counts as an example with its first ``most_words`` words, about the length
+    of a notice. This bounds what is learned from; scans read whole texts.
 
     The least probability of a named family is calibrated on held-out examples:
     the value that all but one in a hundred correctly named ones reach.
@@ -174,10 +202,10 @@ def fit_licence_model(docs: DataFrame, text: str = "text", key: str = "doc_id",
     cues = frozenset(w for w in common if re.match(r"licen[sc]e|spdx|reserved|redistribut|permi|copy|public|reproduc", w))
     count = docs.count()
     lines = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.lower(line).rlike("|".join(sorted(cues))))
-    longest = F.substring(F.array_max(F.transform(lines, lambda x: F.struct(F.length(x), x.alias("line"))))["line"], 1, 500)
+    longest = F.substring(F.array_max(F.transform(lines, lambda x: F.struct(F.length(x), x.alias("line"))))["line"], 1, 9 * most_words)
     sample = docs.filter(fraction_of(F.col(key)) < F.lit(others / max(count, 1))).select(longest.alias("line"))
     other = sorted(r.line for r in sample.filter("line is not null").collect())
-    rows, classes, held = _examples(other, seed)
+    rows, classes, held = _examples(other, seed, most_words)
 
     index: dict[str, int] = {}
     for grams, c in zip(rows, classes, strict=True):
@@ -208,7 +236,8 @@ def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text") -> D
     """``docs`` with licences (an array of notices) and licence, the family of the surest confirmed one; such columns are replaced.
 
     Each notice has paragraph (the line's number from 0), family (or ``unknown``),
-    probability, template_share, confirmed and its line. Lines are paragraphs. A
+    probability, template_share, confirmed and its line. Lines are paragraphs; one
+    that names several families, in sentences of their own or as a choice, has a notice for each. A
     null text or one without notices has an empty array and a null licence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

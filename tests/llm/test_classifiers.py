@@ -5,7 +5,7 @@ import random
 import pytest
 
 from pitwall.llm.language import fit_language_model, identify_languages
-from pitwall.llm.licences import fit_licence_model, find_licences
+from pitwall.llm.licences import NOTICES, fit_licence_model, find_licences
 from pitwall.llm.mixing import fit_domain_model, mix_to_targets, repeated
 from pitwall.llm.quality import fit_quality_model, score_quality
 
@@ -95,3 +95,14 @@ def test_licences(spark, docs):
     assert [found[3000 + i].licence for i in range(len(notices))] == list(notices.values())
     assert found[3000].licences[0].paragraph == 1 and found[3000].licences[0].confirmed
     assert all(r.licences == [] and r.licence is None for i, r in found.items() if i is None or i < 3000 or i > 9000)
+
+
+def test_lines_with_several_licences(docs):
+    model = fit_licence_model(docs)
+    families = lambda text: [(family, confirmed) for _, family, _, _, confirmed, _ in model.scan(text)]
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert families(both) == [("mit", True), ("apache", True)]
+    assert [f for f, _ in families("Licensed under the MIT license or the Apache License, Version 2.0.")] == ["mit", "apache"]
+    for family, notices in NOTICES.items():
+        for notice in notices:
+            assert families(f"tha sho. {notice} Wer ing.") == [(family, True)]
