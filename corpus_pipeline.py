@@ -58,8 +58,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
-    return encode_pieces(docs, piece_model(), keep_text=False, decode=True)
+    """Token ids of every document, and whether they decode to its text. Copies of a document are cut differently."""
+    return encode_pieces(docs, piece_model(), keep_text=False, decode=True, vary_copies=True)
 
 
 STAGES = [

@@ -224,6 +224,22 @@ def _shipped(docs: DataFrame, model_file: str) -> str:
     return os.path.basename(model_file)
 
 
+class _Copies:
+    """Numbers the rows of each run with the same key, over all batches of a task."""
+
+    def __init__(self) -> None:
+        self.key, self.run = None, 0
+
+    def number(self, keys: np.ndarray) -> np.ndarray:
+        place = np.arange(len(keys))
+        starts = np.append(True, keys[1:] != keys[:-1])
+        numbers = place - np.maximum.accumulate(np.where(starts, place, 0))
+        if self.key == keys[0]:
+            numbers[np.cumsum(starts) == 1] += self.run
+        self.key, self.run = keys[-1], int(numbers[-1]) + 1
+        return numbers
+
+
 def encode_pieces(
     docs: DataFrame,
     model_file: str,
@@ -232,6 +248,7 @@ def encode_pieces(
     sharpness: float = 1.0,
     keep_text: bool = True,
     decode: bool = False,
+    vary_copies: bool = False,
 ) -> DataFrame:
     """``docs`` with pieces, the ids of a sampled segmentation; a column of this name is replaced.
 
@@ -240,7 +257,10 @@ def encode_pieces(
     how strongly frequent pieces are preferred; high values come close to the
     single best segmentation. Without ``keep_text`` the text column is left out.
     With ``decode`` the pieces are decoded again, and restored tells whether that
-    gave the text, character for character; null for a null text.
+    gave the text, character for character; null for a null text. With
+    ``vary_copies``, rows with the same key that follow each other, as the copies of a
+    document do after mixing, get segmentations of their own: the first one its usual
+    one, the others those of further draws.
     """
     name = _shipped(docs, model_file)
     added = ["pieces", "restored"] if decode else ["pieces"]
@@ -249,13 +269,15 @@ def encode_pieces(
     rows = docs.select(*columns, F.struct(number.alias("key"), F.col(text).alias("text")).alias("pieces"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = _sampler(name, sharpness)
+        sampler, copies = _sampler(name, sharpness), _Copies()
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
                 keys, texts = part.column(len(columns)).flatten()
-                values = texts.to_pylist()
-                found = sampler.encode(values, keys.to_numpy(zero_copy_only=False))
+                values, seeds = texts.to_pylist(), keys.to_numpy(zero_copy_only=False)
+                if vary_copies:
+                    seeds = seeds ^ (copies.number(seeds) << 40)
+                found = sampler.encode(values, seeds)
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 pieces = pa.ListArray.from_arrays(ends, np.concatenate(found), mask=texts.is_null())
                 new = [pieces]

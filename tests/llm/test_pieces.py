@@ -66,3 +66,12 @@ def sampler_scores(sampler):
 
     model = SentencePieceProcessor(model_file=MODEL)
     return [(i, model.get_score(i)) for i in sampler.texts if not model.is_byte(i)]
+
+
+def test_copies_get_segmentations_of_their_own(spark):
+    text = "several copies of one document are worth more if each is cut into other pieces " * 9
+    df = spark.createDataFrame([(5, text)] * 4 + [(6, text)], "doc_id long, text string").coalesce(1)
+    alike = [tuple(r.pieces) for r in encode_pieces(df, MODEL).collect()]
+    varied = encode_pieces(df, MODEL, decode=True, vary_copies=True).collect()
+    assert len(set(alike[:4])) == 1 and len({tuple(r.pieces) for r in varied}) == 5
+    assert all(r.restored for r in varied) and (tuple(varied[0].pieces), tuple(varied[4].pieces)) == (alike[0], alike[4])
