@@ -119,20 +119,27 @@ def _centroids(points: np.ndarray, labels: np.ndarray, clusters: int) -> tuple[n
     return centroids[pure], owners[pure]
 
 
-def _floor(cosine: np.ndarray, owners: np.ndarray, classes: np.ndarray, strictness: float) -> np.ndarray:
+def _floor(cosine: np.ndarray, owners: np.ndarray, classes: np.ndarray, strictness: float, enough: int = 50) -> np.ndarray:
     """The least cosine to accept, by length class.
 
-    What texts would reach if their language were unknown is their cosine to the
-    nearest centroid of another one. The floor lies between the usual top of
-    these and the lowest cosines that texts of known languages have.
+    What a text would reach if its language were unknown is its cosine to the
+    nearest centroid of another one. The floor lies between the top of that and the
+    lowest cosines that texts of known languages have, and rises little with the
+    length. Texts too short to have ``enough`` examples get a lower floor the shorter
+    they are, as cosines fall with the square root of the length.
     """
     known = cosine.max(1)
     foreign = np.where(owners == owners[cosine.argmax(1)][:, None], 0.0, cosine).max(1)
     floor = np.full(_LENGTH_CLASSES, np.nan)
-    for c in np.unique(classes):
-        low, high = np.quantile(known[classes == c], 0.005), np.quantile(foreign[classes == c], 0.95)
-        floor[c] = min(high, low) + strictness * max(low - high, 0.0)
+    usual = [c for c in np.unique(classes) if np.sum(classes == c) >= enough] or [int(np.median(classes))]
+    shorter = np.inf
+    for c in usual:
+        here = classes == c
+        low, high = np.quantile(known[here], 0.005), np.quantile(foreign[here], 0.95)
+        floor[c] = min(low, high + strictness * max(low - high, 0.0), 1.2 * shorter)
+        shorter = floor[c]
     floor = pd.Series(floor).bfill().ffill().to_numpy()
+    floor[: usual[0]] *= 0.5 ** (np.arange(usual[0], 0, -1) / 2)
     return np.minimum.accumulate(floor[::-1])[::-1]
 
 
@@ -143,17 +150,16 @@ def fit_language_model(
     key: str = "doc_id",
     per_language: int = 600,
     clusters: int = 4,
-    strictness: float = 0.25,
+    strictness: float = 0.2,
 ) -> LanguageModel:
     """Learn from the rows of ``labelled`` with a label and a text that has letters.
 
     Document frequencies cover all those rows. The centroids are clustered on
     the driver from about ``per_language`` texts of each language, sent there
     as vectors of ``DIMENSIONS`` numbers. A cluster in which another language
-    prevails (wrongly labelled texts) is dropped. Texts held back from a first
-    clustering show, per length class, how near known and unknown languages come;
-    ``strictness`` places the rejection floor between them (0: just above unknown
-    ones, 1: at the lowest known ones). If there is nothing to learn from, the
+    prevails (wrongly labelled texts) is dropped. ``strictness``
+    places the rejection floor between unknown languages (0) and the lowest known
+    texts (1); very short texts are given the benefit of the doubt. If there is nothing to learn from, the
     model knows no languages and accepts no text.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
@@ -192,12 +198,8 @@ def fit_language_model(
     points = _unit(np.sqrt(counts) * weights)
     labels = sample["label"].to_numpy()
 
-    held = np.arange(len(points)) % 5 == 4
-    calibrated, theirs = _centroids(points[~held], labels[~held], clusters)
-    if not held.any():
-        held = ~held
-    floor = _floor(points[held] @ calibrated.T, theirs, _length_class(sample["size"].to_numpy()[held]), strictness)
     centroids, owners = _centroids(points, labels, clusters)
+    floor = _floor(points @ centroids.T, owners, _length_class(sample["size"].to_numpy()), strictness)
     return LanguageModel(weights, centroids.astype(np.float32), tuple(map(str, owners)), floor)
 
 
