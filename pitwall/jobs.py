@@ -297,6 +297,11 @@ def standings_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lake(spark, tables_dir).standings_revisions()
 
 
+def stale_race_copies(spark: SparkSession, tables_dir: str, copied_after: str = "2023-12-31") -> DataFrame:
+    """Races to fetch again for copies of the fact tables made right after one delivery."""
+    return _lake(spark, tables_dir).stale_races(copied_after)
+
+
 def reconcile_scored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.reconcile_scored_counts(_lake(spark, tables_dir))
 

@@ -279,6 +279,9 @@ class TableStore:
     def set_partitions(self, df: DataFrame, layer: str, name: str, partition_col: str,
                        values: Iterable) -> None:
         """Make ``df`` the content of the listed partitions, also of those it has no rows in."""
+        if not self.exists(layer, name):
+            self.overwrite(df, layer, name, [partition_col])
+            return
         self._replace(df, layer, name, [partition_col], whole=False, also_empty=list(values))
 
     def _write_partitioned(self, df: DataFrame, path: str, partition_col: str, mode: str,

@@ -10,6 +10,7 @@ One :class:`Lakehouse` owns a root folder:
 ``_state/done/<date>``     marker written when a delivery has fully completed
 ``_state/withdrawn/<date>``  marker of a delivery that was taken back
 ``revisions/driver_standings``  what each delivery changed in the driver standings
+``fingerprints/races``     short fingerprint of every fact table's races after each delivery
 
 Facts and the race-keyed presentation tables are laid out by ``race_bucket``
 (``race_id div bucket_width``), so an incremental delivery rewrites only the
@@ -25,6 +26,7 @@ import hashlib
 import json
 import time
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,11 @@ from pyspark.sql import types as T
 
 from pitwall.operators import history
 from pitwall.operators.changes import assert_unique_keys, merge_columns, upsert
+from pitwall.operators.fingerprints import fingerprint, stale_groups
 from pitwall.operators.storage import TableStore, list_dirs, path_exists, read_text, write_text
 from pitwall.functions.racing import instant
 from pitwall.plans import ingest, marts
-from pitwall.sources.datasets import BY_NAME, DATASETS
+from pitwall.sources.datasets import BY_NAME, DATASETS, FACTS
 
 PROCESSED = "processed"
 PRESENTATION = "presentation"
@@ -143,6 +146,9 @@ REVISIONS_SCHEMA = (
     "points_before DOUBLE, points_after DOUBLE, wins_before BIGINT, wins_after BIGINT, "
     "rank_before INT, rank_after INT")
 
+FINGERPRINTS_SCHEMA = ("table_name STRING, race_id BIGINT, row_count BIGINT, "
+                       "fingerprint DECIMAL(38,0), step INT")
+
 
 class StepBudgetExhausted(RuntimeError):
     """Raised when a run stops after its allowed number of steps."""
@@ -173,8 +179,8 @@ class Lakehouse:
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.database_prefix = database_prefix or f"pw_{digest}"
         self.history = tuple(history)
-        # Buckets that each delivery's results went to, for the steps after their load.
-        self._result_buckets: dict[str, list[int]] = {}
+        # Buckets that each delivery's facts went to, for the steps after their load.
+        self._fact_buckets: dict[tuple[str, str], list[int]] = {}
 
     # -- reading ---------------------------------------------------------------
     @property
@@ -231,8 +237,7 @@ class Lakehouse:
                 lambda stored, staged: upsert(stored, staged, keys),
                 schema=TABLE_SCHEMAS[dataset])
             rows_out = stats.rows_in
-            if dataset == "results":
-                self._result_buckets[file_date] = stats.partitions
+            self._fact_buckets[dataset, file_date] = stats.partitions
         return {"step": dataset, "rows_in": None, "rows_out": rows_out,
                 "rows_stored": self.count(dataset)}
 
@@ -310,8 +315,8 @@ class Lakehouse:
     def delivery_results(self, file_date: str) -> DataFrame:
         """Stored results of one delivery, read from the buckets it went to where these are known."""
         rows = self.raw_table("results").filter(F.col("file_date") == F.lit(file_date))
-        if file_date in self._result_buckets:
-            rows = rows.filter(F.col(BUCKET).isin(self._result_buckets[file_date]))
+        if ("results", file_date) in self._fact_buckets:
+            rows = rows.filter(F.col(BUCKET).isin(self._fact_buckets["results", file_date]))
         return rows.select(*TABLE_COLUMNS["results"])
 
     def refresh_race_results(self, file_date: str, now: dt.datetime) -> dict:
@@ -400,6 +405,53 @@ class Lakehouse:
         columns = [f.split(" ")[0] for f in REVISIONS_SCHEMA.split(", ")]
         return self.spark.read.schema(REVISIONS_SCHEMA).parquet(path).select(*columns)
 
+    # -- fingerprints of races ----------------------------------------------------------
+    # Every load and every withdrawal is a numbered step. It records the races that it may
+    # have changed, so a race's state at some step is its latest record up to then.
+    def _race_fingerprints(self, table: str, buckets: list[int]) -> DataFrame:
+        columns = [c for c in TABLE_COLUMNS[table] if c not in ingest.LINEAGE]
+        rows = self.raw_table(table).filter(F.col(BUCKET).isin(buckets))
+        return rows.groupBy(F.lit(table).alias("table_name"), "race_id").agg(
+            F.count(F.lit(1)).alias("row_count"), fingerprint(columns).alias("fingerprint"),
+            F.collect_set("file_date").alias("sent"))
+
+    def _record_fingerprints(self, races: DataFrame, step: int) -> None:
+        rows = races.select("table_name", "race_id", "row_count", "fingerprint", F.lit(step).alias("step"))
+        self.store.set_partitions(rows, "fingerprints", "races", "step", [step])
+
+    def _fingerprint_delivery(self, file_date: str) -> None:
+        parts = [self._race_fingerprints(t, self._fact_buckets[t, file_date])
+                 .filter(F.array_contains("sent", file_date))
+                 for t in FACTS if (t, file_date) in self._fact_buckets]
+        step = len(self.completed()) + len(self.withdrawn())
+        if parts:
+            self._record_fingerprints(reduce(DataFrame.unionByName, parts), step)
+        write_text(self.spark, f"{self.root}/_state/fingerprints/{file_date}/step", str(step))
+
+    def fingerprint_withdrawal(self, races: DataFrame, buckets: list[int]) -> None:
+        """Record races (``race_id``) that a withdrawal has just changed, also those without rows now."""
+        parts = [races.join(self._race_fingerprints(t, buckets), "race_id", "left")
+                 .withColumns({"table_name": F.lit(t), "row_count": F.coalesce("row_count", F.lit(0))})
+                 for t in FACTS]
+        step = len(self.completed()) + len(self.withdrawn()) - 1
+        self._record_fingerprints(reduce(DataFrame.unionByName, parts), step)
+
+    def stale_races(self, copied_after: str) -> DataFrame:
+        """Races whose rows in a fact table have changed since a copy was made.
+
+        The copy was made right after the delivery ``copied_after``, or the last one before
+        that date. Replacing the rows of the listed races brings it up to date. Columns that
+        only tell when and from where a row was loaded don't count.
+        """
+        base = f"{self.root}/_state/fingerprints"
+        steps = [int(read_text(self.spark, f"{base}/{d}/step"))
+                 for d in list_dirs(self.spark, base) if d <= copied_after]
+        if self.store.exists("fingerprints", "races"):
+            recorded = self.store.read("fingerprints", "races", FINGERPRINTS_SCHEMA)
+        else:
+            recorded = self.spark.createDataFrame([], FINGERPRINTS_SCHEMA)
+        return stale_groups(recorded, ["table_name", "race_id"], max(steps, default=-1))
+
     def refresh_driver_standings(self, file_date: str) -> dict:
         return self._refresh_standings(file_date, "driver_standings", marts.driver_standings)
 
@@ -437,6 +489,12 @@ class Lakehouse:
         for d in list_dirs(self.spark, f"{other.root}/_state/seasons"):
             write_text(self.spark, f"{self.root}/_state/seasons/{d}/buckets",
                        read_text(self.spark, f"{other.root}/_state/seasons/{d}/buckets"))
+        for d in list_dirs(self.spark, f"{other.root}/_state/fingerprints"):
+            write_text(self.spark, f"{self.root}/_state/fingerprints/{d}/step",
+                       read_text(self.spark, f"{other.root}/_state/fingerprints/{d}/step"))
+        if other.store.exists("fingerprints", "races"):
+            rows = other.store.read("fingerprints", "races", FINGERPRINTS_SCHEMA)
+            self.store.overwrite(rows, "fingerprints", "races", ["step"])
 
     # -- delivery runs ------------------------------------------------------------
     def file_dates(self) -> list[str]:
@@ -464,6 +522,8 @@ class Lakehouse:
                 part = [PARTITION_COLUMN[name]] if PARTITION_COLUMN[name] else []
                 nothing = self.spark.createDataFrame([], self.raw_table(name).schema)
                 self.store.overwrite(nothing, LAYER[name], name, part)
+        if self.store.exists("fingerprints", "races"):
+            self.store.overwrite(self.spark.createDataFrame([], FINGERPRINTS_SCHEMA), "fingerprints", "races", ["step"])
 
     def process_delivery(self, file_date: str, now: dt.datetime | None = None,
                          steps: Iterable[str] = STEPS, budget: list | None = None) -> list[dict]:
@@ -514,6 +574,7 @@ class Lakehouse:
             if d in done:
                 continue
             log = self.process_delivery(d, steps=tuple(steps), budget=budget)
+            self._fingerprint_delivery(d)
             self._write_log(d, log)
             write_text(self.spark, self._mark(d), d)
             ran.append(d)

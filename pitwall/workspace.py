@@ -21,7 +21,7 @@ from pitwall.sources.raw import TableDeliveries
 
 _LOCK = threading.Lock()
 # Bump when the stored layout changes, so old shared copies are not reused.
-LAYOUT_VERSION = "v7"
+LAYOUT_VERSION = "v8"
 
 
 def workspace_root(spark: SparkSession) -> str:
