@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by inner product, through a few random projections.
 
 One more coordinate makes all vectors equally long, so that the largest inner
-product is the smallest distance. Eight Gaussian projections keep distances on
+product is the smallest distance. Sixteen Gaussian projections keep distances on
 average: the squared projected distance of two points, divided by their squared
-distance, follows a chi-square distribution with eight degrees of freedom. A
-kd-tree over the projections yields the leaves in order of projected distance
-from a query, and their vectors are compared in full. The search ends once a
-neighbour better than those found would, by that distribution, have been seen
-already with the wanted confidence.
+distance, follows a chi-square distribution with sixteen degrees of freedom. A
+kd-tree over the projections yields points in order of projected distance from a
+query, and their vectors are compared in full. The search ends once a neighbour
+better than those found would, by that distribution, have been seen already with
+the wanted confidence; leaves farther away are never opened.
 
 Queries and vectors are cut into blocks, and each pair of blocks is searched by
 itself, so memory depends on the block sizes only.
@@ -22,18 +22,18 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.vectors import RESULT, best, matrix, ranked, usable_vectors
 
-PROJECTIONS = 8
-_LEAF = 64
-_AT_ONCE = 512
+PROJECTIONS = 16
+_LEAF = 32
 
 
-def _chi_square(x: np.ndarray) -> np.ndarray:
-    """The distribution function for ``PROJECTIONS`` (an even number) degrees of freedom."""
-    half, term, total = x / 2, np.ones_like(x), np.ones_like(x)
-    for i in range(1, PROJECTIONS // 2):
-        term = term * half / i
-        total = total + term
-    return 1 - np.exp(-half) * total
+def _chi_square_quantile(confidence: float) -> float:
+    """What a chi-square variable with ``PROJECTIONS`` (an even number) degrees of freedom stays below with ``confidence``."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        terms = np.cumprod([1.0] + [middle / 2 / i for i in range(1, PROJECTIONS // 2)])
+        low, high = (middle, high) if 1 - np.exp(-middle / 2) * terms.sum() < confidence else (low, middle)
+    return high
 
 
 def _leaves(points: np.ndarray) -> list[np.ndarray]:
@@ -50,44 +50,49 @@ def _leaves(points: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
-def _search(query_ids, queries, ids, vectors, longest: float, k: int, confidence: float) -> list[tuple]:
-    """The ``k`` nearest of one block for each query of another."""
+def search_block(query_ids, queries, ids, vectors, longest: float, k: int, confidence: float) -> tuple[list[tuple], int]:
+    """The ``k`` nearest of one block for each query of another, and how many vectors were compared in full."""
     project = np.random.default_rng(5).standard_normal((queries.shape[1] + 1, PROJECTIONS))
     rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
     points = np.column_stack([vectors, rest]) @ project
     leaves = _leaves(points)
-    low = np.array([points[rows].min(0) for rows in leaves])
-    high = np.array([points[rows].max(0) for rows in leaves])
-    found = []
-    for start in range(0, len(queries), _AT_ONCE):
+    # Rows of a leaf lie side by side from here on.
+    rows, leaf_of = np.concatenate(leaves), np.repeat(np.arange(len(leaves)), [len(leaf) for leaf in leaves])
+    ids, vectors, points = ids[rows], vectors[rows], points[rows]
+    low = np.array([points[leaf_of == i].min(0) for i in range(len(leaves))])
+    high = np.array([points[leaf_of == i].max(0) for i in range(len(leaves))])
+    squares, quantile = (points**2).sum(1), _chi_square_quantile(confidence)
+    first = min(len(leaves), k // _LEAF + 4)
+    found, compared = [], 0
+    for query, vector in zip(query_ids, queries, strict=True):
         # Scaling a query changes no order; at the length of the longest vector all lie on one sphere.
-        own = queries[start : start + _AT_ONCE]
-        scaled = own * (longest / np.linalg.norm(own, axis=1, keepdims=True))
+        scaled = vector * (longest / np.linalg.norm(vector))
         at = scaled @ project[:-1]
-        outside = np.maximum(np.maximum(low[None] - at[:, None], at[:, None] - high[None]), 0)
-        bound = (outside**2).sum(2)
-        order = bound.argsort(1)
-        scores = np.full((len(own), len(ids)), -np.inf)
-        top = np.full((len(own), k + 1), -np.inf)
-        active = np.arange(len(own))
-        for step in range(len(leaves)):
-            kth = 2 * longest**2 - 2 * top[active].min(1)
-            unseen = bound[active, order[active, step]]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                done = np.isfinite(kth) & (_chi_square(unseen / np.maximum(kth, 1e-300)) >= confidence)
-            active = active[~done]
-            if not len(active):
-                break
-            leaf = order[active, step]
-            for number in np.unique(leaf):
-                who, rows = active[leaf == number], leaves[number]
-                new = scaled[who] @ vectors[rows].T
-                scores[np.ix_(who, rows)] = new
-                top[who] = np.partition(np.column_stack([top[who], new]), -(k + 1), axis=1)[:, -(k + 1) :]
-        for i, vector in enumerate(own):
-            seen = np.flatnonzero(scores[i] > -np.inf)
-            found += best(int(query_ids[start + i]), vector, scores[i, seen], ids[seen], vectors[seen], k)
-    return found
+        bound = (np.maximum(np.maximum(low - at, at - high), 0) ** 2).sum(1)
+        seen = np.flatnonzero((bound <= np.partition(bound, first - 1)[first - 1])[leaf_of])
+        scores = np.full(len(ids), -np.inf)
+        scores[seen] = vectors[seen] @ scaled
+        scores[ids == query] = -np.inf
+
+        def reach() -> float:
+            """Squared projected distance up to which better neighbours are expected."""
+            kth = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+            return quantile * max(2 * longest**2 - 2 * kth, 0) + 1e-9 * longest**2
+
+        near = np.flatnonzero((bound <= reach())[leaf_of])
+        near = np.setdiff1d(near, seen, assume_unique=True)
+        distance = squares[near] - 2 * (points[near] @ at) + at @ at
+        order = distance.argsort()
+        near, distance = near[order], distance[order]
+        start, step = 0, 4 * _LEAF
+        while start < (end := min(start + step, distance.searchsorted(reach(), "right"))):
+            scores[near[start:end]] = vectors[near[start:end]] @ scaled
+            scores[ids == query] = -np.inf
+            start, step = end, 2 * step
+        compared += len(seen) + start
+        seen = np.flatnonzero(scores > -np.inf)
+        found += best(int(query), vector, scores[seen], ids[seen], vectors[seen], k)
+    return found, compared
 
 
 def nearest_neighbours(
@@ -96,7 +101,7 @@ def nearest_neighbours(
     k: int = 20,
     key: str = "vec_id",
     vector: str = "embedding",
-    confidence: float = 0.97,
+    confidence: float = 0.92,
     block: int = 8192,
 ) -> DataFrame:
     """query_id, rank, vec_id and score (inner product) of the ``k`` nearest found for each row for which ``is_query`` holds.
@@ -106,6 +111,7 @@ def nearest_neighbours(
     there are fewer than ``k``. Rows with a null key, a null, empty or zero vector
     or null or non-finite components take no part, and only vectors of equal
     width are compared. Ties go to the smaller key. Repeated query rows count once.
+    Each of the true neighbours is found with at least the given ``confidence``.
     """
     rows = usable_vectors(vectors, key, vector, zero=False)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
@@ -120,7 +126,7 @@ def nearest_neighbours(
         found = []
         if len(queries) and len(data):
             ids, points = data["id"].to_numpy(), matrix(data["vector"])
-            found = _search(queries["id"].to_numpy(), matrix(queries["vector"]), ids, points, longest, k, confidence)
+            found, _ = search_block(queries["id"].to_numpy(), matrix(queries["vector"]), ids, points, longest, k, confidence)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     cell = ["width", "i", "j"]

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.neighbours import nearest_neighbours
+from pitwall.llm.neighbours import nearest_neighbours, search_block
 from pitwall.llm.topk import top_products
 
 SCHEMA = "vec_id long, embedding array<float>, query_id int"
@@ -59,6 +59,19 @@ def test_neighbours_recall_and_exact_scores(spark, points, block):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_clustered_vectors_are_mostly_left_out():
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((40, 32))[random.integers(0, 40, 4000)] + 0.3 * random.standard_normal((4000, 32))
+    ids, asked = np.arange(4000), np.arange(0, 4000, 100)
+    longest = np.linalg.norm(vectors, axis=1).max()
+    found, compared = search_block(asked, vectors[asked], ids, vectors, longest, 10, 0.92)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    nearest = {(q, i) for q, row in zip(asked, np.argsort(-scores, 1)[:, :10]) for i in row}
+    assert len(nearest & {(q, i) for q, i, _ in found}) >= 0.9 * len(nearest)
+    assert compared < 0.3 * len(asked) * len(vectors)
+
+
 def test_few_and_no_vectors(spark):
     for search in (top_products, nearest_neighbours):
         assert search(spark.createDataFrame([], SCHEMA), F.col("id") % 20 == 0).collect() == []
