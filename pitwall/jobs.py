@@ -122,6 +122,10 @@ def race_gap_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.race_gap_chart(*_t(spark, tables_dir, "lap_times"))
 
 
+def undercut_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.undercut_outcomes(*_t(spark, tables_dir, "pit_stops", "lap_times"))
+
+
 def driver_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.driver_race_pace(*_t(spark, tables_dir, "lap_times"))
 
@@ -336,6 +340,13 @@ def publish_season_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.publish_season_results(lake, table, path)[0]
 
 
+def race_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every race as one nested document, written as JSON by season in a new folder."""
+    documents = publishing.race_documents(*_t(spark, tables_dir, "races", "circuits", "results", "drivers",
+                                              "constructors", "pit_stops"))
+    return publishing.publish_race_documents(documents, scratch_folder(spark, "race_documents"))
+
+
 def raw_table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the raw datasets as external tables and count rows per delivery."""
     deliveries = TableDeliveries(spark, tables_dir)

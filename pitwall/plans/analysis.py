@@ -53,18 +53,22 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
             .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds"))
 
 
+def elapsed_times(lap_times: DataFrame) -> DataFrame:
+    """Laps with ``elapsed_ms``, the car's race time at their end: NULL from the first lap that is missing or untimed."""
+    so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    timed = F.when(F.col("lap") >= 1, F.col("milliseconds"))
+    known = F.count(timed).over(so_far) == F.col("lap")
+    return lap_times.select("race_id", "driver_id", "lap", "position",
+                            F.when(known, F.sum(timed).over(so_far)).alias("elapsed_ms"))
+
+
 def race_gap_chart(lap_times: DataFrame) -> DataFrame:
     """Every car's elapsed time after each lap, its gap to the leader and to the car ahead.
 
-    The elapsed time is NULL from the first lap that is missing or untimed; such
-    cars play no part in other cars' gaps.
+    Cars whose elapsed time isn't known play no part in other cars' gaps.
     """
-    so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    known = F.count("milliseconds").over(so_far) == F.col("lap")
-    laps = lap_times.filter(F.col("lap") >= 1).select(
-        "race_id", "driver_id", "lap",
-        F.when(known, F.sum("milliseconds").over(so_far)).alias("elapsed_ms"))
+    laps = elapsed_times(lap_times.filter(F.col("lap") >= 1))
     lap = Window.partitionBy("race_id", "lap")
     ahead = F.lag("elapsed_ms").over(lap.orderBy(F.asc_nulls_last("elapsed_ms"), "driver_id"))
     return laps.select("race_id", "driver_id", "lap", "elapsed_ms",
@@ -72,6 +76,45 @@ def race_gap_chart(lap_times: DataFrame) -> DataFrame:
                        (F.col("elapsed_ms") - ahead).alias("ahead_gap_ms"))
 
 
+# The car ahead answers an undercut if it stops within so many laps.
+UNDERCUT_LAPS = 5
+
+
+def undercut_outcomes(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Pit stops made one to five laps before the car directly ahead made its own, and what came of them.
+
+    Gaps to that rival are taken at the end of the lap before the stop and of the lap after
+    the rival's stop; ``gained`` tells whether the car was ahead by then. Each is NULL
+    where a lap it needs is missing.
+    """
+    laps = elapsed_times(lap_times)
+    stops = pit_stops.select("race_id", "driver_id", "lap").distinct()
+
+    def at(car: str, lap: F.Column, when: str) -> tuple[DataFrame, F.Column]:
+        """Laps to look up a car's position and time in, and the condition that finds its lap."""
+        seen = laps.select(F.col("race_id").alias("r"), F.col("driver_id").alias("d"), F.col("lap").alias("l"),
+                           F.col("position").alias(f"{car}_place_{when}"), F.col("elapsed_ms").alias(f"{car}_ms_{when}"))
+        return seen, (F.col("race_id") == seen["r"]) & (F.col(f"{car}_id") == seen["d"]) & (lap == seen["l"])
+
+    stopped = stops.join(*at("driver", F.col("lap") - 1, "before")).drop("r", "d", "l")
+    ahead = laps.select(F.col("race_id").alias("r"), F.col("driver_id").alias("rival_id"), F.col("lap").alias("l"),
+                        "position", F.col("elapsed_ms").alias("rival_ms_before"))
+    tried = stopped.join(ahead, (F.col("race_id") == ahead["r"]) & (F.col("lap") - 1 == ahead["l"])
+                         & (F.col("driver_place_before") - 1 == ahead["position"])).drop("r", "l", "position")
+    answers = stops.select(F.col("race_id").alias("r"), F.col("driver_id").alias("d"), F.col("lap").alias("rival_lap"))
+    key = ["race_id", "driver_id", "rival_id", "lap", "driver_ms_before", "rival_ms_before"]
+    undercuts = (tried.join(answers, (F.col("race_id") == answers["r"]) & (F.col("rival_id") == answers["d"])
+                            & F.col("rival_lap").between(F.col("lap"), F.col("lap") + UNDERCUT_LAPS))
+                 .groupBy(*key).agg(F.min("rival_lap").alias("rival_lap")).filter("rival_lap > lap"))
+    for car in ("driver", "rival"):
+        undercuts = undercuts.join(*at(car, F.col("rival_lap") + 1, "after"), "left").drop("r", "d", "l")
+    return undercuts.select(
+        "race_id", "driver_id", "rival_id", "lap", "rival_lap",
+        (F.col("driver_ms_before") - F.col("rival_ms_before")).alias("gap_before_ms"),
+        (F.col("driver_ms_after") - F.col("rival_ms_after")).alias("gap_after_ms"),
+        (F.col("driver_place_after") < F.col("rival_place_after")).alias("gained"))
+
+
 def driver_race_pace(lap_times: DataFrame) -> DataFrame:
     """Per car: timed laps, best, mean and exact median lap time."""
     return (timed_laps(lap_times).groupBy("race_id", "driver_id")
