@@ -11,6 +11,7 @@ in a new folder, so they never disturb the shared tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -350,7 +351,7 @@ def race_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the raw datasets as external tables and count rows per delivery."""
     deliveries = TableDeliveries(spark, tables_dir)
-    db = f"pw_raw_{abs(hash(tables_dir)) % 10**8}"
+    db = f"pw_raw_{hashlib.sha1(tables_dir.encode()).hexdigest()[:10]}"
     names = register_raw_tables(spark, db, deliveries, scratch_folder(spark, "raw_db"))
     parts = [spark.table(n).groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n.split(".")[-1]).alias("dataset"), "file_date", "row_count")

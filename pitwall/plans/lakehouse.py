@@ -204,7 +204,12 @@ class Lakehouse:
         return self.store.exists(LAYER[table], table)
 
     def raw_table(self, table: str) -> DataFrame:
-        """A stored table with its storage columns (for partition-aware readers)."""
+        """A stored table with its storage columns (for partition-aware readers).
+
+        A table whose first write was stopped part-way is refused until a run has finished it.
+        """
+        if not self.exists(table):
+            raise FileNotFoundError(f"{table} is not stored in full in {self.root}")
         return self.store.read(LAYER[table], table, TABLE_SCHEMAS[table])
 
     def table(self, table: str) -> DataFrame:

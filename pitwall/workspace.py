@@ -58,8 +58,8 @@ def shared_lakehouse(spark: SparkSession, sf_dir: str) -> Lakehouse:
     """
     deliveries = TableDeliveries(spark, sf_dir)
     root = f"{workspace_root(spark)}/pitwall/{LAYOUT_VERSION}/{_tag(deliveries)}/lakehouse"
-    lake = Lakehouse(spark, root, deliveries)
-    with _LOCK:
+    with _LOCK:  # opening a store may finish an interrupted write, so this is for one thread at a time too
+        lake = Lakehouse(spark, root, deliveries)
         lake.run()
     return lake
 

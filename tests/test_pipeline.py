@@ -29,6 +29,15 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, tables_dir, shared):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
+def test_table_of_a_stopped_first_write_is_refused(spark, tables_dir):
+    lake = Lakehouse(spark, scratch_folder(spark, "test_unfinished"), TableDeliveries(spark, tables_dir))
+    (spark.createDataFrame([(1, 2)], "result_id BIGINT, race_id BIGINT").write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(lake.store.path(PROCESSED, "results")))
+    with pytest.raises(FileNotFoundError):
+        lake.table("results")
+    assert lake.count("results") == 0
+
+
 def test_replay_changes_no_stored_row(spark, shared):
     out = {r.table_name: r for r in runs.replay_latest(
         spark, shared, scratch_folder(spark, "test_replay")).collect()}
