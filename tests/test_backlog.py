@@ -84,6 +84,7 @@ def test_all_deliveries_at_once_equal_one_after_the_other(spark, feed, tmp_root)
 # What each job loads into an empty store; everything else must not keep it waiting.
 LOADS = {
     "circuit_race_counts": {"circuits", "races"},
+    "grid_vs_finish": {"results", "races"},
     "driver_history_summary": {"drivers", "driver_changes"},
     "driver_standings": {"circuits", "races", "constructors", "drivers", "race_results", "driver_standings"},
     "race_results": {"circuits", "races", "constructors", "drivers", "race_results"},
