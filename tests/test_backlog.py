@@ -84,6 +84,7 @@ def test_all_deliveries_at_once_equal_one_after_the_other(spark, feed, tmp_root)
 # What each job loads into an empty store; everything else must not keep it waiting.
 LOADS = {
     "circuit_race_counts": {"circuits", "races"},
+    "calculated_race_results": {"races", "constructors", "drivers", "calculated_race_results"},
     "result_id_conflicts": {"results"},
     "ranked_teams": {"races", "constructors", "drivers", "calculated_race_results"},
     "pit_stop_summary": {"pit_stops", "results"},
