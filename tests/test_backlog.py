@@ -84,6 +84,7 @@ def test_all_deliveries_at_once_equal_one_after_the_other(spark, feed, tmp_root)
 # What each job loads into an empty store; everything else must not keep it waiting.
 LOADS = {
     "circuit_race_counts": {"circuits", "races"},
+    "drivers_as_of_date": {"drivers", "driver_changes"},
     "driver_name_parts": {"drivers"},
     "adopt_table_history": {"constructors"},
     "compare_seasons": {"circuits", "races", "constructors", "drivers", "race_results", "driver_standings"},
