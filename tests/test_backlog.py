@@ -84,6 +84,7 @@ def test_all_deliveries_at_once_equal_one_after_the_other(spark, feed, tmp_root)
 # What each job loads into an empty store; everything else must not keep it waiting.
 LOADS = {
     "circuit_race_counts": {"circuits", "races"},
+    "ingest_qualifying": {"qualifying"},
     "ranked_drivers": {"races", "constructors", "drivers", "calculated_race_results"},
     "ingest_lap_times": {"lap_times"},
     "drivers_without_results": {"drivers", "results"},
