@@ -84,6 +84,7 @@ def test_all_deliveries_at_once_equal_one_after_the_other(spark, feed, tmp_root)
 # What each job loads into an empty store; everything else must not keep it waiting.
 LOADS = {
     "circuit_race_counts": {"circuits", "races"},
+    "standings_revisions": {"circuits", "races", "constructors", "drivers", "standings_revisions"},
     "stale_race_copies": {"fingerprints"},
     "points_progression": {"results", "races"},
     "quarantine_bad_results": {"results"},
