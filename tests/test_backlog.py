@@ -84,6 +84,7 @@ def test_all_deliveries_at_once_equal_one_after_the_other(spark, feed, tmp_root)
 # What each job loads into an empty store; everything else must not keep it waiting.
 LOADS = {
     "circuit_race_counts": {"circuits", "races"},
+    "ingest_races": {"races"},
     "teammate_qualifying_duels": {"qualifying", "races"},
     "rescore_top_ten": {"results"},
     "constructor_standings": {"circuits", "races", "constructors", "drivers", "race_results", "constructor_standings"},
