@@ -1,13 +1,12 @@
-"""Approximate nearest neighbours by inner product, through a few random projections.
+"""Approximate nearest neighbours by inner product, through cells of vectors that lie close together.
 
 One more coordinate makes all vectors equally long, so that the largest inner
-product is the smallest distance. Sixteen Gaussian projections keep distances on
-average: the squared projected distance of two points, divided by their squared
-distance, follows a chi-square distribution with sixteen degrees of freedom. A
-kd-tree over the projections yields points in order of projected distance from a
-query, and their vectors are compared in full. The search ends once a neighbour
-better than those found would, by that distribution, have been seen already with
-the wanted confidence; leaves farther away are never opened.
+product is the smallest distance; k-means then finds the cells. A query opens the
+cells nearest to it first. Its products with a cell's vectors are taken to spread
+normally around its product with their mean, which tells how many neighbours better
+than those found each closed cell should hold. Cells are opened until all others
+together should hold no more than the share that may be missed. Many queries open
+a cell at once, so that their products are one matrix product.
 
 Queries and vectors are cut into blocks, and each pair of blocks is searched by
 itself, so memory depends on the block sizes only.
@@ -15,6 +14,8 @@ itself, so memory depends on the block sizes only.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,76 +23,76 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.vectors import RESULT, best, matrix, ranked, usable_vectors
 
-PROJECTIONS = 16
-_LEAF = 32
+_ROUNDS = 8
+# Queries whose products are held at a time.
+_BATCH = 256
+# Share of a normal distribution beyond so many standard deviations.
+_DEVIATIONS = np.linspace(-8, 8, 3201)
+_BEYOND = np.array([math.erfc(x / math.sqrt(2)) / 2 for x in _DEVIATIONS])
 
 
-def _chi_square_quantile(confidence: float) -> float:
-    """What a chi-square variable with ``PROJECTIONS`` (an even number) degrees of freedom stays below with ``confidence``."""
-    low, high = 0.0, 1000.0
-    for _ in range(60):
-        middle = (low + high) / 2
-        terms = np.cumprod([1.0] + [middle / 2 / i for i in range(1, PROJECTIONS // 2)])
-        low, high = (middle, high) if 1 - np.exp(-middle / 2) * terms.sum() < confidence else (low, middle)
-    return high
+def _cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows in order of their cell, where each cell starts (and the last one ends), and the cells' means."""
+    count = math.isqrt(len(points))
+    centres = points[np.random.default_rng(5).choice(len(points), count, replace=False)]
+    for _ in range(_ROUNDS):
+        cell = (points @ centres.T - (centres**2).sum(1) / 2).argmax(1)
+        rows = cell.argsort(kind="stable")
+        starts = np.flatnonzero(np.diff(cell[rows], prepend=-1))
+        sizes = np.diff(starts, append=len(rows))
+        centres = np.add.reduceat(points[rows], starts) / sizes[:, None]
+    return rows, np.append(starts, len(rows)), centres
 
 
-def _leaves(points: np.ndarray) -> list[np.ndarray]:
-    """Rows of each leaf of a kd-tree that halves the widest side."""
-    leaves, rest = [], [np.arange(len(points))]
-    while rest:
-        rows = rest.pop()
-        if len(rows) <= _LEAF:
-            leaves.append(rows)
-            continue
-        axis = np.ptp(points[rows], axis=0).argmax()
-        order = np.argpartition(points[rows, axis], len(rows) // 2)
-        rest += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
-    return leaves
+def _reached(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row a score that at least ``k`` of its scores reach; it is seldom far below the kth best."""
+    groups = scores.shape[1] // 8
+    if groups > 8 * k:
+        scores = scores[:, : 8 * groups].reshape(len(scores), 8, groups).max(1)
+    return np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(scores), -np.inf)
 
 
 def search_block(query_ids, queries, ids, vectors, longest: float, k: int, confidence: float) -> tuple[list[tuple], int]:
     """The ``k`` nearest of one block for each query of another, and how many vectors were compared in full."""
-    project = np.random.default_rng(5).standard_normal((queries.shape[1] + 1, PROJECTIONS))
     rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
-    points = np.column_stack([vectors, rest]) @ project
-    leaves = _leaves(points)
-    # Rows of a leaf lie side by side from here on.
-    rows, leaf_of = np.concatenate(leaves), np.repeat(np.arange(len(leaves)), [len(leaf) for leaf in leaves])
-    ids, vectors, points = ids[rows], vectors[rows], points[rows]
-    low = np.array([points[leaf_of == i].min(0) for i in range(len(leaves))])
-    high = np.array([points[leaf_of == i].max(0) for i in range(len(leaves))])
-    squares, quantile = (points**2).sum(1), _chi_square_quantile(confidence)
-    first = min(len(leaves), k // _LEAF + 4)
+    rows, starts, centres = _cells(np.column_stack([vectors, rest]))
+    ids, vectors, centres, sizes = ids[rows], vectors[rows], centres[:, :-1], np.diff(starts)
+    apart = vectors - np.repeat(centres, sizes, axis=0)
+    # How far products spread within a cell: by direction over all cells, and by cell over all directions.
+    directions = apart.T @ apart / len(apart)
+    wide = np.sqrt(np.add.reduceat((apart**2).sum(1), starts[:-1]) / sizes / max(np.trace(directions), 1e-300))
     found, compared = [], 0
-    for query, vector in zip(query_ids, queries, strict=True):
-        # Scaling a query changes no order; at the length of the longest vector all lie on one sphere.
-        scaled = vector * (longest / np.linalg.norm(vector))
-        at = scaled @ project[:-1]
-        bound = (np.maximum(np.maximum(low - at, at - high), 0) ** 2).sum(1)
-        seen = np.flatnonzero((bound <= np.partition(bound, first - 1)[first - 1])[leaf_of])
-        scores = np.full(len(ids), -np.inf)
-        scores[seen] = vectors[seen] @ scaled
-        scores[ids == query] = -np.inf
-
-        def reach() -> float:
-            """Squared projected distance up to which better neighbours are expected."""
-            kth = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
-            return quantile * max(2 * longest**2 - 2 * kth, 0) + 1e-9 * longest**2
-
-        near = np.flatnonzero((bound <= reach())[leaf_of])
-        near = np.setdiff1d(near, seen, assume_unique=True)
-        distance = squares[near] - 2 * (points[near] @ at) + at @ at
-        order = distance.argsort()
-        near, distance = near[order], distance[order]
-        start, step = 0, 4 * _LEAF
-        while start < (end := min(start + step, distance.searchsorted(reach(), "right"))):
-            scores[near[start:end]] = vectors[near[start:end]] @ scaled
-            scores[ids == query] = -np.inf
-            start, step = end, 2 * step
-        compared += len(seen) + start
-        seen = np.flatnonzero(scores > -np.inf)
-        found += best(int(query), vector, scores[seen], ids[seen], vectors[seen], k)
+    for begin in range(0, len(queries), _BATCH):
+        asked, own = queries[begin : begin + _BATCH], ids == query_ids[begin : begin + _BATCH, None]
+        scores, opened = np.full((len(asked), len(ids)), -np.inf), np.zeros((len(asked), len(sizes)), bool)
+
+        def compare(wanted: np.ndarray) -> None:
+            for cell in np.flatnonzero((wanted & ~opened).any(0)):
+                who, (a, b) = np.flatnonzero(wanted[:, cell] & ~opened[:, cell]), starts[cell : cell + 2]
+                scores[who, a:b] = asked[who] @ vectors[a:b].T
+            opened[wanted] = True
+            scores[own] = -np.inf
+
+        middle = asked @ centres.T
+        order = (-middle).argsort(1)
+        before = np.cumsum(sizes[order], 1) - sizes[order]
+        enough = np.maximum(k + own.sum(1), len(ids) // 10)
+        compare(np.take_along_axis(before < enough[:, None], order.argsort(1), 1))
+        spread = np.sqrt(np.maximum(((asked @ directions) * asked).sum(1), 0))[:, None] * wide + 1e-12
+        # Half of what is expected comes first: better neighbours found there may spare other cells.
+        for share in (0.5, 0):
+            kth = _reached(scores, k)
+            better = np.where(opened, 0, sizes * np.interp((kth[:, None] - middle) / spread, _DEVIATIONS, _BEYOND))
+            order = better.argsort(1)
+            missed = np.take_along_axis(better, order, 1).cumsum(1)
+            most = np.maximum((1 - confidence) * k, share * missed[:, -1:])
+            compare(np.take_along_axis(missed > most, order.argsort(1), 1))
+        compared += int((opened * sizes).sum())
+        # Whatever is below a score that k vectors reach can't be among the best; products may be rounded.
+        least = np.maximum(kth - 1e-9 * np.maximum(1, np.abs(kth)), np.finfo(float).min)
+        for query, vector, row, floor in zip(query_ids[begin : begin + _BATCH], asked, scores, least, strict=True):
+            seen = np.flatnonzero(row >= floor)
+            found += best(int(query), vector, row[seen], ids[seen], vectors[seen], k)
     return found, compared
 
 
@@ -111,7 +112,7 @@ def nearest_neighbours(
     there are fewer than ``k``. Rows with a null key, a null, empty or zero vector
     or null or non-finite components take no part, and only vectors of equal
     width are compared. Ties go to the smaller key. Repeated query rows count once.
-    Each of the true neighbours is found with at least the given ``confidence``.
+    On average at least the share ``confidence`` of the true neighbours should be found.
     """
     rows = usable_vectors(vectors, key, vector, zero=False)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))

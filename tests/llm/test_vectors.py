@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,18 @@ def test_clustered_vectors_are_mostly_left_out():
     assert compared < 0.3 * len(asked) * len(vectors)
 
 
+def test_many_queries_are_searched_about_as_fast_as_their_products_are_sorted():
+    random = np.random.default_rng(4)
+    vectors, ids = random.standard_normal((8192, 64)), np.arange(8192)
+    asked = np.arange(0, 8192, 20)
+    begun = time.perf_counter()
+    for query in asked:
+        np.argsort(vectors @ vectors[query])
+    sorted_all = time.perf_counter() - begun
+    search_block(asked, vectors[asked], ids, vectors, np.linalg.norm(vectors, axis=1).max(), 20, 0.92)
+    assert time.perf_counter() - begun - sorted_all < 6 * sorted_all
+
+
 def test_few_and_no_vectors(spark):
     for search in (top_products, nearest_neighbours):
         assert search(spark.createDataFrame([], SCHEMA), F.col("id") % 20 == 0).collect() == []
