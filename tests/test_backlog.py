@@ -91,7 +91,7 @@ LOADS = {
     "standings_revisions": {"circuits", "races", "constructors", "drivers", "standings_revisions"},
     "stale_race_copies": {"fingerprints"},
     "points_progression": {"results", "races"},
-    "quarantine_bad_results": {"results"},
+    "quarantine_bad_results": {"quarantine"},
     "ingest_qualifying": {"qualifying"},
     "ranked_drivers": {"races", "constructors", "drivers", "calculated_race_results"},
     "ingest_lap_times": {"lap_times"},
