@@ -101,7 +101,7 @@ LOADS = {
     "adopt_table_history": {"constructors"},
     "compare_seasons": {"circuits", "races", "constructors", "drivers", "race_results", "driver_standings"},
     "calculated_race_results": {"races", "constructors", "drivers", "calculated_race_results"},
-    "result_id_conflicts": {"results"},
+    "result_id_conflicts": {"conflicts"},
     "ranked_teams": {"races", "constructors", "drivers", "calculated_race_results"},
     "pit_stop_summary": {"pit_stops", "results"},
     "ingest_drivers": {"drivers"},
