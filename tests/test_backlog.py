@@ -81,6 +81,13 @@ def test_all_deliveries_at_once_equal_one_after_the_other(spark, feed, tmp_root)
         _same(once.stale_races(date), turns.stale_races(date), f"races changed after {date}")
 
 
+def test_a_long_calendar_makes_few_buckets(spark, tmp_root):
+    spark.createDataFrame([(1,), (280_000,)], "raceId long").write.parquet(f"{tmp_root}/races.parquet")
+    lake = Lakehouse(spark, f"{tmp_root}/lake", TableDeliveries(spark, tmp_root))
+    first, last = spark.createDataFrame([(1,), (280_000,)], "race_id long").select(lake.bucket()).toPandas().iloc[:, 0]
+    assert 100 < last - first <= 200
+
+
 # What each job loads into an empty store; everything else must not keep it waiting.
 LOADS = {
     "circuit_race_counts": {"circuits", "races"},
