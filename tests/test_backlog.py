@@ -14,6 +14,7 @@ from pitwall.plans.backlog import DRIVER_CHANGES, FINGERPRINTS, STANDINGS_REVISI
 from pitwall.plans.lakehouse import STORED_TABLES, TABLE_COLUMNS, Lakehouse
 from pitwall.sources.datasets import BY_NAME
 from pitwall.sources.raw import TableDeliveries, with_file_date
+from effort import jobs_of
 
 D1, D2, D3 = "2024-01-31", "2024-02-29", "2024-03-31"
 
@@ -128,3 +129,9 @@ def test_a_job_loads_only_the_tables_it_is_made_from(spark, feed, tmp_root, monk
     assert list_dirs(spark, f"{layout}/{tag}") == ["tables"]
     loaded = {f for f in os.listdir(f"{layout}/{tag}/tables/_state/loaded") if not f.endswith(".crc")}
     assert loaded == LOADS[name]
+
+
+def test_delivery_dates_of_all_tables_are_found_together(spark, feed):
+    deliveries, found = TableDeliveries(spark, feed), []
+    assert jobs_of(spark, lambda: found.extend(deliveries.file_dates())) <= 2
+    assert found == [D1, D2, D3]
