@@ -65,7 +65,7 @@ def _working_copy(lake: Lakehouse, table: str, work: TableStore) -> None:
     part = [PARTITION_COLUMN[table]] if PARTITION_COLUMN[table] else []
     df = lake.raw_table(table)
     work.overwrite(df.select(*[c for c in df.columns if c not in part], *part),
-                   "work", table, part)
+                   "work", table, part, gathered=True)
 
 
 def _change_table(work: TableStore, table: str, log: ChangeLog, where: Column,

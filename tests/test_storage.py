@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.changes import delete_where, upsert
 from pitwall.operators.storage import TableStore
+from effort import jobs_of
 
 
 def _files(path):
@@ -65,3 +66,13 @@ def test_a_stop_between_deleting_and_replacing_loses_nothing(spark, tmp_root, mo
             store.merge_partitions("t", "x", "b", change, lambda s, i: upsert(s, i, ["k"]), schema=old.schema)
     found = TableStore(spark, tmp_root).read("t", "x", old.schema).collect()
     assert sorted(map(tuple, found)) == [(1, "a", 0), (2, "B", 0), (3, "d", 0), (9, "c", 1)]
+
+
+def test_staged_rows_are_put_in_place_without_a_shuffle(spark, tmp_root):
+    store = TableStore(spark, tmp_root)
+    rows = spark.range(100).selectExpr("id", "id % 4 AS part")
+    store.overwrite(rows, "work", "t", ["part"])
+    # Gather and write the new rows, put them in place, count them.
+    jobs = jobs_of(spark, lambda: store.rewrite("work", "t", lambda t: t.filter("part < 2"), ["part"]))
+    assert jobs <= 6
+    assert sorted(r.id for r in store.read("work", "t").collect()) == [i for i in range(100) if i % 4 < 2]
