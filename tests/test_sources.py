@@ -3,6 +3,7 @@ import os
 
 from pitwall.plans import ingest
 from pitwall.sources.raw import FolderDeliveries, register_raw_tables
+from effort import plan_of
 
 # Made-up feed files in the formats a delivery folder holds.
 CIRCUITS_CSV = (
@@ -98,3 +99,12 @@ def test_raw_tables_over_all_folders(spark, tmp_root):
     spark.sql("DROP VIEW raw_feed_test.circuits")
     spark.sql("DROP TABLE raw_feed_test.circuits_files")
     assert os.path.exists(os.path.join(tmp_root, "2024-01-31", "circuits.csv"))
+
+
+def test_one_row_per_key_keeps_the_least_and_builds_no_aggregate_of_whole_rows(spark):
+    rows = spark.createDataFrame([(1, "b", None), (1, "a", 2), (1, "a", None), (None, "c", 1), (None, "c", 1)],
+                                 "k int, text string, n int")
+    kept = ingest.one_row_per_key(rows, ["k"])
+    assert "SortAggregate" not in plan_of(kept)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a", None), (None, "c", 1)]
+    assert ingest.one_row_per_key(rows.select("k"), ["k"]).count() == 2
