@@ -14,7 +14,7 @@ from pitwall.plans.backlog import DRIVER_CHANGES, FINGERPRINTS, STANDINGS_REVISI
 from pitwall.plans.lakehouse import STORED_TABLES, TABLE_COLUMNS, Lakehouse
 from pitwall.sources.datasets import BY_NAME
 from pitwall.sources.raw import TableDeliveries, with_file_date
-from effort import jobs_of
+from effort import jobs_of, plan_of
 
 D1, D2, D3 = "2024-01-31", "2024-02-29", "2024-03-31"
 
@@ -131,6 +131,12 @@ def test_a_job_loads_only_the_tables_it_is_made_from(spark, feed, tmp_root, monk
     assert loaded == LOADS[name]
 
 
+def test_fingerprints_sort_the_rows_of_a_table_once(spark, feed, tmp_root):
+    races = Backlog(Lakehouse(spark, f"{tmp_root}/lake", TableDeliveries(spark, feed)))._race_fingerprints("lap_times")
+    # The other sort is that of the sums by race and delivery.
+    assert plan_of(races).count("Sort [") == 2
+
+
 def test_delivery_dates_of_all_tables_are_found_together(spark, feed):
     deliveries, found = TableDeliveries(spark, feed), []
     assert jobs_of(spark, lambda: found.extend(deliveries.file_dates())) <= 2
