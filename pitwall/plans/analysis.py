@@ -197,16 +197,17 @@ def driver_car_effects(qualifying: DataFrame, races: DataFrame) -> DataFrame:
 def teammate_qualifying_duels(qualifying: DataFrame, races: DataFrame) -> DataFrame:
     """Head-to-head qualifying record of team-mates per season.
 
-    Pairs are formed only inside one race and one team, a group of a few cars.
+    Pairs are formed only inside one race and one team. Its few cars are gathered in
+    one row, so that each entry is read and its times are parsed only once.
     """
-    q = (qualifying_best(qualifying).filter(F.col("best_ms").isNotNull())
-         .join(races.select("race_id", "race_year"), "race_id")
-         .select("race_id", "race_year", "constructor_id", "driver_id", "best_ms"))
-    a = q.select("race_id", "race_year", "constructor_id", F.col("driver_id").alias("driver_a"),
-                 F.col("best_ms").alias("a_ms"))
-    b = q.select("race_id", "constructor_id", F.col("driver_id").alias("driver_b"),
-                 F.col("best_ms").alias("b_ms"))
-    pairs = a.join(b, ["race_id", "constructor_id"]).filter(F.col("driver_a") < F.col("driver_b"))
+    entries = qualifying_best(qualifying).join(races.select("race_id", "race_year"), "race_id")
+    teams = (entries.filter(F.col("constructor_id").isNotNull()).groupBy("race_id", "constructor_id")
+             .agg(F.collect_list(F.struct("race_year", "driver_id", "best_ms")).alias("cars")))
+    pairs = (teams.select("constructor_id", "cars", F.explode("cars").alias("a"))
+             .select("constructor_id", "a", F.explode("cars").alias("b"))
+             .filter("a.driver_id < b.driver_id AND a.best_ms IS NOT NULL AND b.best_ms IS NOT NULL")
+             .select("a.race_year", "constructor_id", F.col("a.driver_id").alias("driver_a"), F.col("b.driver_id").alias("driver_b"),
+                     F.col("a.best_ms").alias("a_ms"), F.col("b.best_ms").alias("b_ms")))
     return pairs.groupBy("race_year", "constructor_id", "driver_a", "driver_b").agg(
         F.count_if(F.col("a_ms") < F.col("b_ms")).alias("a_faster"),
         F.count_if(F.col("a_ms") > F.col("b_ms")).alias("b_faster"),
