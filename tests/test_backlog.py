@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from pitwall import jobs, workspace
 from pitwall.operators.storage import list_dirs
-from pitwall.plans import runs
+from pitwall.plans import backlog, runs
 from pitwall.plans.backlog import DRIVER_CHANGES, FINGERPRINTS, STANDINGS_REVISIONS, Backlog
 from pitwall.plans.lakehouse import STORED_TABLES, TABLE_COLUMNS, Lakehouse
 from pitwall.sources.datasets import BY_NAME
@@ -141,3 +141,11 @@ def test_delivery_dates_of_all_tables_are_found_together(spark, feed):
     deliveries, found = TableDeliveries(spark, feed), []
     assert jobs_of(spark, lambda: found.extend(deliveries.file_dates())) <= 2
     assert found == [D1, D2, D3]
+
+
+def test_scored_finishes_are_made_once(spark, feed, tmp_root, monkeypatch):
+    checked = []
+    monkeypatch.setattr(backlog, "assert_unique_keys", lambda *args: checked.append(args))
+    lake = Lakehouse(spark, f"{tmp_root}/lake", TableDeliveries(spark, feed))
+    Backlog(lake).load(["calculated_race_results"])
+    assert lake.exists("calculated_race_results") and not checked
