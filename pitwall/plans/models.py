@@ -129,28 +129,36 @@ def points_finish_model(results: DataFrame, races: DataFrame, qualifying: DataFr
     return scored.select("result_id", "race_id", "probability"), metrics
 
 
-def lap_features(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """One row per timed lap with features from earlier laps and earlier seasons."""
+def car_laps(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """One row per timed lap with what the car's earlier laps of the race tell."""
+    # The calendar is tiny next to the laps, which so move only once, for their windows.
     laps = (lap_times.filter(F.col("milliseconds").isNotNull())
-            .join(races.select("race_id", "race_year", "circuit_id"), "race_id"))
-    pits = pit_stops.select("race_id", "driver_id", F.col("lap").alias("pit_lap")).distinct()
+            .select("race_id", "driver_id", "lap", "milliseconds")
+            .join(F.broadcast(races.select("race_id", "race_year", "circuit_id")), "race_id"))
     car = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     prior = car.rowsBetween(Window.unboundedPreceding, -1)
     laps = (laps.withColumn("prev_ms", F.lag("milliseconds").over(car))
             .withColumn("prev2_ms", F.lag("milliseconds", 2).over(car))
             .withColumn("prior_mean", F.avg("milliseconds").over(prior))
             .withColumn("prior_min", F.min("milliseconds").over(prior)))
-    laps = (laps.join(pits.withColumn("pit_prev", F.lit(1.0))
-                      .withColumn("lap", F.col("pit_lap") + 1).drop("pit_lap"),
-                      ["race_id", "driver_id", "lap"], "left"))
-    # Circuit pace from earlier seasons only (median of each earlier season's median).
-    season_median = laps.groupBy("circuit_id", "race_year").agg(
+    pits = pit_stops.groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("pit_laps"))
+    stopped = F.array_contains("pit_laps", F.col("lap") - 1)
+    return (laps.join(pits, ["race_id", "driver_id"], "left")
+            .withColumn("pit_prev", F.when(stopped, 1.0).otherwise(0.0)).drop("pit_laps"))
+
+
+def lap_features(laps: DataFrame) -> DataFrame:
+    """Features of :func:`car_laps` rows, with the circuit's pace in earlier seasons."""
+    # Circuit pace: mean of each earlier season's median. Gathered by season first, each
+    # task holds the lap times of a few seasons instead of a part of all.
+    seasons = laps.select("circuit_id", "race_year", "milliseconds").repartition("circuit_id", "race_year")
+    season_median = seasons.groupBy("circuit_id", "race_year").agg(
         exact_median("milliseconds").alias("season_median"))
     earlier = Window.partitionBy("circuit_id").orderBy("race_year").rowsBetween(
         Window.unboundedPreceding, -1)
     circuit = season_median.select("circuit_id", "race_year",
-                                   F.avg("season_median").over(earlier).alias("circuit_prior"))
-    laps = laps.join(circuit, ["circuit_id", "race_year"], "left")
+                                   F.avg("season_median").over(earlier).alias("circuit_prior")).checkpoint()
+    laps = laps.join(F.broadcast(circuit), ["circuit_id", "race_year"], "left")
     fallback = F.coalesce("prior_mean", "circuit_prior", F.lit(90000.0))
     return laps.select(
         "race_id", "driver_id", "lap", "race_year", "circuit_id",
@@ -160,8 +168,7 @@ def lap_features(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame) -
         F.coalesce(F.col("prev2_ms").cast("double"), fallback).alias("prev2_ms"),
         fallback.cast("double").alias("prior_mean"),
         F.coalesce(F.col("prior_min").cast("double"), fallback).alias("prior_min"),
-        F.coalesce("circuit_prior", fallback).cast("double").alias("circuit_prior"),
-        F.coalesce("pit_prev", F.lit(0.0)).alias("pit_prev"))
+        F.coalesce("circuit_prior", fallback).cast("double").alias("circuit_prior"), "pit_prev")
 
 
 LAP_FEATURES = ["lap_no", "prev_ms", "prev2_ms", "prior_mean", "prior_min", "circuit_prior",
@@ -171,7 +178,7 @@ LAP_FEATURES = ["lap_no", "prev_ms", "prev2_ms", "prior_mean", "prior_min", "cir
 def lap_time_model(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame,
                    model_dir: str, last_train_year: int = 2023) -> tuple[DataFrame, dict]:
     """Forecast lap times of later seasons; report RMSE beside the circuit-median baseline."""
-    data = written(lap_features(lap_times, races, pit_stops), f"{model_dir}/lap_features")
+    data = lap_features(written(car_laps(lap_times, races, pit_stops), f"{model_dir}/car_laps"))
     train = data.filter(F.col("race_year") <= last_train_year)
     test = data.filter(F.col("race_year") > last_train_year)
     pipe = Pipeline(stages=[
@@ -185,8 +192,11 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame,
     model = PipelineModel.load(f"{model_dir}/lap_time_model")
     pred = model.transform(test)
     # Baseline: the circuit's median lap over the training seasons, else the overall median.
-    circuit_median = train.groupBy("circuit_id").agg(exact_median("label").alias("base"))
-    overall = train.agg(exact_median("label")).collect()[0][0]
+    # Equal lap times are counted first, so that both medians come from far fewer rows.
+    counts = train.groupBy("circuit_id", "label").count().checkpoint()
+    median = F.percentile("label", F.lit(0.5), F.col("count"))
+    circuit_median = counts.groupBy("circuit_id").agg(median.alias("base"))
+    overall = counts.agg(median).collect()[0][0]
     baseline = test.join(circuit_median, "circuit_id", "left").withColumn(
         "base", F.coalesce("base", F.lit(overall)))
     rmse = RegressionEvaluator(labelCol="label", predictionCol="prediction",
