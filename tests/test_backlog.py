@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import jobs, workspace
+from pitwall.operators.changes import DuplicateKeyError, assert_unique_keys
 from pitwall.operators.storage import list_dirs
 from pitwall.plans import backlog, runs
 from pitwall.plans.backlog import DRIVER_CHANGES, FINGERPRINTS, STANDINGS_REVISIONS, Backlog
@@ -149,3 +150,29 @@ def test_scored_finishes_are_made_once(spark, feed, tmp_root, monkeypatch):
     lake = Lakehouse(spark, f"{tmp_root}/lake", TableDeliveries(spark, feed))
     Backlog(lake).load(["calculated_race_results"])
     assert lake.exists("calculated_race_results") and not checked
+
+
+def test_two_drivers_of_one_name_in_a_race_are_an_error(spark, feed, tmp_root, monkeypatch):
+    checked = []
+    monkeypatch.setattr(backlog, "assert_unique_keys", lambda *args: checked.append(args) or assert_unique_keys(*args))
+    good = Lakehouse(spark, f"{tmp_root}/good", TableDeliveries(spark, feed))
+    Backlog(good).load(["race_results"])
+    assert good.exists("race_results") and not checked
+    # Made up for this test: everyone gets the same name.
+    drivers = spark.read.parquet(f"{feed}/drivers.parquet").withColumn(
+        "name", F.struct(F.lit("Ada").alias("forename"), F.lit("Alm").alias("surname"))).localCheckpoint()
+    drivers.write.mode("overwrite").parquet(f"{feed}/drivers.parquet")
+    bad = Lakehouse(spark, f"{tmp_root}/bad", TableDeliveries(spark, feed))
+    with pytest.raises(DuplicateKeyError):
+        Backlog(bad).load(["race_results"])
+    assert not bad.exists("race_results")
+
+
+def test_laps_can_be_read_without_storing_them(spark, feed, tmp_root):
+    lake = Lakehouse(spark, f"{tmp_root}/lake", TableDeliveries(spark, feed))
+    rows = Backlog(lake).rows("lap_times", ["race_id", "driver_id"])
+    columns = BY_NAME["lap_times"].stored_columns
+    found = sorted(map(repr, rows.select(*columns).collect()))
+    assert not lake.exists("lap_times")
+    Backlog(lake).load(["lap_times"])
+    assert found == sorted(map(repr, lake.table("lap_times").select(*columns).collect()))
